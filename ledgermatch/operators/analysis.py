@@ -34,11 +34,12 @@ from ledgermatch.schemas import (
     VALUE_TOLERANCE,
 )
 
-ZERO_VALUE = F.lit(0).cast(VALUE_SUM)
+def _zero_value() -> Column:
+    return F.lit(0).cast(VALUE_SUM)
 
 
 def _abs_sum(c: Column) -> Column:
-    return F.coalesce(F.sum(F.abs(c)), ZERO_VALUE).cast(VALUE_SUM)
+    return F.coalesce(F.sum(F.abs(c)), _zero_value()).cast(VALUE_SUM)
 
 
 def status_counts(report: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def alert_threshold_sweep(report: DataFrame, thresholds: Sequence = (0, 1, 10, 1
         hit = is_critical(diff, status, t)
         aggs += [
             F.count_if(hit).alias(f"a{i}"),
-            F.coalesce(F.sum(F.when(hit, F.abs(diff))), ZERO_VALUE).cast(VALUE_SUM).alias(f"m{i}"),
+            F.coalesce(F.sum(F.when(hit, F.abs(diff))), _zero_value()).cast(VALUE_SUM).alias(f"m{i}"),
         ]
     one_row = report.agg(*aggs)
     entries = F.array(
@@ -455,7 +456,6 @@ def status_delta(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "QTY_SUM",
     "alert_threshold_sweep",
     "alerts_by_counterparty",
     "approx_break_quantiles",
@@ -469,7 +469,6 @@ __all__ = [
     "quantity_sign_check",
     "status_counts",
     "status_delta",
-    "threshold_literal",
     "top_value_breaks",
     "unmatched_bank_fills",
     "unmatched_exchange_trades",

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgermatch.schemas import FILL_FIXED, FILL_KEY, FILL_LEDGER, FILL_MUTABLE
 
-NO_TIME = F.lit(None).cast("timestamp_ntz")
+def _no_time() -> Column:
+    return F.lit(None).cast("timestamp_ntz")
 
 
 def _stamp(as_of: dt.datetime) -> Column:
@@ -31,7 +32,7 @@ def _order(stored: bool) -> Column:
     if stored:
         return F.struct(
             F.lit(0).alias("src"),
-            NO_TIME.alias("received_at"),
+            _no_time().alias("received_at"),
             F.lit(None).cast("string").alias("file_name"),
             F.lit(None).cast("int").alias("line_no"),
         )
@@ -41,7 +42,7 @@ def _order(stored: bool) -> Column:
 def fill_versions(ledger: DataFrame | None, valid: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Stored rows and valid lines as versions: key, ``ord``, the ledger columns,
     ``created_at``/``updated_at`` and the line id (NULL for stored rows)."""
-    stamp = _stamp(as_of) if as_of is not None else NO_TIME
+    stamp = _stamp(as_of) if as_of is not None else _no_time()
     lines = valid.select(
         *FILL_KEY,
         _order(False).alias("ord"),

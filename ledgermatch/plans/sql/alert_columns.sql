@@ -1,0 +1,45 @@
+-- Report rows shaped as alerts.
+WITH bank AS (
+    SELECT product, counterparty, trade_date_aest AS trade_date, direction,
+        SUM(quantity) AS bank_qty, SUM(total_value) AS bank_value, COUNT(*) AS bank_n,
+        string_agg(trade_number || '-' || CAST(fill_sequence AS VARCHAR), ', '
+                   ORDER BY trade_number || '-' || CAST(fill_sequence AS VARCHAR)) AS bank_refs
+    FROM fill_ledger GROUP BY ALL
+), exch AS (
+    SELECT product, counterparty, CAST(trade_date_utc AS DATE) AS trade_date, direction,
+        SUM(ABS(quantity)) AS exch_qty, SUM(CAST(trade_price AS DECIMAL(20,4)) * ABS(quantity)) AS exch_value,
+        COUNT(*) AS exch_n, string_agg(unique_id, ', ' ORDER BY unique_id) AS exch_refs
+    FROM exchange_ledger GROUP BY ALL
+), joined AS (
+    SELECT COALESCE(b.product, e.product) AS product, COALESCE(b.counterparty, e.counterparty) AS counterparty,
+        COALESCE(b.trade_date, e.trade_date) AS trade_date, COALESCE(b.direction, e.direction) AS direction,
+        CAST(COALESCE(b.bank_qty, 0) AS DECIMAL(25,4)) AS bank_quantity,
+        CAST(COALESCE(e.exch_qty, 0) AS DECIMAL(25,4)) AS exchange_quantity,
+        CAST(COALESCE(b.bank_value, 0) AS DECIMAL(38,8)) AS bank_value,
+        CAST(COALESCE(e.exch_value, 0) AS DECIMAL(38,8)) AS exchange_value,
+        b.bank_refs, e.exch_refs, b.bank_n, e.exch_n
+    FROM bank b FULL OUTER JOIN exch e
+      ON b.product = e.product AND b.counterparty = e.counterparty AND b.trade_date = e.trade_date AND b.direction = e.direction
+), report AS (
+    SELECT product, counterparty, trade_date, direction, bank_quantity, exchange_quantity,
+        CAST(bank_quantity - exchange_quantity AS DECIMAL(26,4)) AS quantity_diff,
+        bank_value, exchange_value, CAST(bank_value - exchange_value AS DECIMAL(38,8)) AS value_diff,
+        bank_refs, exch_refs,
+        CASE
+            WHEN bank_n IS NULL THEN 'MISSING IN BANK'
+            WHEN exch_n IS NULL THEN 'MISSING IN EXCHANGE'
+            WHEN ABS(bank_quantity - exchange_quantity) > 0.0001 THEN 'QTY MISMATCH'
+            WHEN ABS(bank_value - exchange_value) > 0.01 THEN 'VALUE MISMATCH'
+            ELSE 'MATCHED'
+        END AS recon_status,
+        COALESCE(bank_n, 0) AS bank_record_count, COALESCE(exch_n, 0) AS exch_record_count
+    FROM joined
+),
+alerts AS (
+    SELECT COALESCE(bank_refs, exch_refs) AS contract, product, counterparty, trade_date, recon_status AS status,
+        bank_value AS trade_total, exchange_value AS invoice_total, value_diff AS amount_diff
+    FROM report
+), critical AS (
+    SELECT * FROM alerts WHERE ABS(amount_diff) >= 100 OR contains(status, 'MISSING')
+)
+SELECT * FROM alerts

@@ -1,0 +1,8 @@
+-- Which side each match key has.
+WITH b AS (SELECT DISTINCT product, counterparty, trade_date_aest AS trade_date, direction FROM fill_ledger),
+e AS (SELECT DISTINCT product, counterparty, CAST(trade_date_utc AS DATE) AS trade_date, direction FROM exchange_ledger)
+SELECT COALESCE(b.product, e.product) AS product, COALESCE(b.counterparty, e.counterparty) AS counterparty,
+    COALESCE(b.trade_date, e.trade_date) AS trade_date, COALESCE(b.direction, e.direction) AS direction,
+    b.product IS NOT NULL AS has_bank, e.product IS NOT NULL AS has_exchange
+FROM b FULL OUTER JOIN e
+  ON b.product = e.product AND b.counterparty = e.counterparty AND b.trade_date = e.trade_date AND b.direction = e.direction
