@@ -28,6 +28,7 @@ class FillLoad:
     rejected: DataFrame
     incomplete: DataFrame
     counts: DataFrame
+    valid: DataFrame | None = None
 
 
 def load_fill_lines(
@@ -52,6 +53,7 @@ def load_fill_lines(
         rejected=B.rejected_fill_lines(parsed),
         incomplete=B.incomplete_fills(valid),
         counts=B.ingest_counts(lines),
+        valid=valid,
     )
 
 

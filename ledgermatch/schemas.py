@@ -167,3 +167,37 @@ RISK_REVENUE_LEAKAGE = "Revenue leakage - trade exists but no bank record."
 RISK_OVERPAYMENT = "Overpayment - bank record exists without matching trade."
 RISK_GAP_PREFIX = "Financial gap of "
 DIGEST_PREFIX = "Reconciliation Alert: "
+
+REPORT = T.StructType(
+    [
+        T.StructField("product", T.StringType()),
+        T.StructField("counterparty", T.StringType()),
+        T.StructField("trade_date", T.DateType()),
+        T.StructField("direction", T.StringType()),
+        T.StructField("bank_quantity", QTY_SUM),
+        T.StructField("exchange_quantity", QTY_SUM),
+        T.StructField("quantity_diff", QTY_DIFF),
+        T.StructField("bank_value", VALUE_SUM),
+        T.StructField("exchange_value", VALUE_SUM),
+        T.StructField("value_diff", VALUE_SUM),
+        T.StructField("bank_refs", T.StringType()),
+        T.StructField("exch_refs", T.StringType()),
+        T.StructField("recon_status", T.StringType()),
+    ]
+)
+
+ALERT_FEED = T.StructType(
+    [
+        T.StructField(name, T.StringType())
+        for name in [
+            "contract",
+            "product",
+            "counterparty",
+            "status",
+            "trade_total",
+            "invoice_total",
+            "amount_diff",
+            "risk_label",
+        ]
+    ]
+)

@@ -1,0 +1,88 @@
+"""Versioned tables committed per stream batch."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class BatchState:
+    """Tables that a stream rewrites once per batch, under ``state_dir``.
+
+    Each table lives in ``<state_dir>/<name>/v=<batch_id>``; a batch is committed
+    when ``<state_dir>/_commits/<batch_id>`` exists, written after all its tables.
+    Readers take the newest committed batch, so a half-written batch is never
+    seen. ``initial`` gives the state before the first batch (lazy DataFrames).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        schemas: dict[str, T.StructType],
+        initial: Callable[[], dict[str, DataFrame]],
+    ):
+        self.spark = spark
+        self.state_dir = state_dir.rstrip("/")
+        self.schemas = schemas
+        self._initial = initial
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        root = self._Path(self.state_dir)
+        self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _marker(self, batch_id: int):
+        return self._Path(f"{self.state_dir}/_commits/{batch_id}")
+
+    def committed(self) -> list[int]:
+        folder = self._Path(f"{self.state_dir}/_commits")
+        if not self._fs.exists(folder):
+            return []
+        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(folder) if s.getPath().getName().isdigit())
+
+    def is_committed(self, batch_id: int) -> bool:
+        return bool(self._fs.exists(self._marker(batch_id)))
+
+    def read(self, batch_id: int | None) -> dict[str, DataFrame]:
+        """The tables as of ``batch_id`` (None: the initial state)."""
+        if batch_id is None:
+            return self._initial()
+        return {
+            name: self.spark.read.schema(schema).parquet(f"{self.state_dir}/{name}/v={batch_id}")
+            for name, schema in self.schemas.items()
+        }
+
+    def before(self, batch_id: int) -> dict[str, DataFrame]:
+        """The state a batch starts from: the newest committed batch before it."""
+        earlier = [b for b in self.committed() if b < batch_id]
+        return self.read(earlier[-1] if earlier else None)
+
+    def latest(self) -> dict[str, DataFrame]:
+        done = self.committed()
+        return self.read(done[-1] if done else None)
+
+    def write(self, batch_id: int, name: str, df: DataFrame) -> DataFrame:
+        """Write table ``name`` of ``batch_id`` (overwriting a half-written attempt)
+        and return it read back; it stays invisible until the batch is marked."""
+        schema = self.schemas[name]
+        path = f"{self.state_dir}/{name}/v={batch_id}"
+        df.select([df[f.name].cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def mark(self, batch_id: int) -> None:
+        """Make every table of ``batch_id`` visible at once."""
+        self._fs.create(self._marker(batch_id), True).close()
+
+    def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
+        """Write every table of ``batch_id``, then the commit marker."""
+        for name, df in tables.items():
+            self.write(batch_id, name, df)
+        self.mark(batch_id)
+
+
+def append_batch_output(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one batch's side output (rejects, counts) to its own folder, replacing
+    an earlier attempt of the same batch."""
+    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")

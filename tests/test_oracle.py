@@ -54,7 +54,7 @@ JOBS = {
     "exchange_feed_load": loads.exchange_feed_load,
     "ignored_exchange_resends": loads.ignored_exchange_resends,
     "fill_feed_upsert": loads.fill_feed_upsert,
-    "fill_file_ingest": loads.fill_ledger_after_load,
+    "fill_ledger_after_load": loads.fill_ledger_after_load,
     "fill_ledger_as_of": loads.fill_ledger_as_of,
     "fill_correction_history": loads.fill_correction_history,
     "fill_key_conflicts": loads.fill_key_conflicts,
