@@ -45,44 +45,59 @@ def parse_fill_lines(raw: DataFrame, zone: str = BANK_ZONE) -> DataFrame:
     Adds ``p_*`` columns: the ten fields typed, ``trade_date_utc`` (midnight of the
     trade day in ``zone``, as UTC), ``is_complete`` (price present) and
     ``total_value``. The raw text columns are kept unchanged.
+
+    Parsing runs in three projections - missing-value tokens, typed values, then
+    derived values and the reason - so each field is tokenised and matched once
+    and every later step reads the result instead of repeating it.
     """
-    t = {f: null_token(f) for f in FILL_CSV_FIELDS}
-    quantity = parse_decimal_comma("quantity")
-    price = parse_decimal_comma("price")
-    fee = parse_decimal_comma("fee")
-    trade_date = parse_dmy_date("trade_date_aest")
-    seq = parse_fill_sequence("fill_sequence")
-    total = fill_total_value(F.col("price"), F.col("quantity"))
+    tokens = raw.select("*", *[null_token(f).alias(f"t_{f}") for f in FILL_CSV_FIELDS])
+    typed = tokens.select(
+        "*",
+        F.col("t_trade_number").alias("p_trade_number"),
+        parse_fill_sequence("t_fill_sequence").alias("p_fill_sequence"),
+        F.col("t_product").alias("p_product"),
+        F.col("t_market").alias("p_market"),
+        F.col("t_direction").alias("p_direction"),
+        parse_decimal_comma("t_quantity").alias("p_quantity"),
+        parse_decimal_comma("t_price").alias("p_price"),
+        F.col("t_counterparty").alias("p_counterparty"),
+        parse_decimal_comma("t_fee").alias("p_fee"),
+        parse_dmy_date("t_trade_date_aest").alias("p_trade_date_aest"),
+        exact_decimal_comma("t_price").alias("_exact_price"),
+        exact_decimal_comma("t_quantity").alias("_exact_quantity"),
+    )
+    total = F.round(F.col("_exact_price") * F.col("_exact_quantity"), 4).try_cast(MONEY)
+    derived = typed.select(
+        "*",
+        local_midnight_to_utc("p_trade_date_aest", zone).alias("p_trade_date_utc"),
+        F.col("p_price").isNotNull().alias("p_is_complete"),
+        total.alias("p_total_value"),
+    )
+    t = {f: F.col(f"t_{f}") for f in FILL_CSV_FIELDS}
     reason = (
         F.when(t["trade_number"].isNull(), F.lit("missing trade_number"))
         .when(t["product"].isNull(), F.lit("missing product"))
         .when(t["direction"].isNull(), F.lit("missing direction"))
         .when(t["quantity"].isNull(), F.lit("missing quantity"))
         .when(t["trade_date_aest"].isNull(), F.lit("missing trade_date_aest"))
-        .when(trade_date.isNull(), F.lit("invalid trade_date_aest: not an existing day/month/year date"))
-        .when(seq.isNull(), F.lit("invalid fill_sequence: not digits below 2^31"))
-        .when(quantity.isNull(), F.lit("invalid quantity: not a decimal-comma number fitting decimal(15,4)"))
-        .when(t["price"].isNotNull() & price.isNull(), F.lit("invalid price: not a decimal-comma number fitting decimal(15,4)"))
-        .when(t["fee"].isNotNull() & fee.isNull(), F.lit("invalid fee: not a decimal-comma number fitting decimal(15,4)"))
-        .when(price.isNotNull() & total.isNull(), F.lit("invalid total_value: price times quantity does not fit decimal(15,4)"))
-    )
-    return raw.select(
-        "*",
-        t["trade_number"].alias("p_trade_number"),
-        seq.alias("p_fill_sequence"),
-        t["product"].alias("p_product"),
-        t["market"].alias("p_market"),
-        t["direction"].alias("p_direction"),
-        quantity.alias("p_quantity"),
-        price.alias("p_price"),
-        t["counterparty"].alias("p_counterparty"),
-        fee.alias("p_fee"),
-        trade_date.alias("p_trade_date_aest"),
-        local_midnight_to_utc(trade_date, zone).alias("p_trade_date_utc"),
-        price.isNotNull().alias("p_is_complete"),
-        total.alias("p_total_value"),
-        reason.alias("reject_reason"),
+        .when(F.col("p_trade_date_aest").isNull(), F.lit("invalid trade_date_aest: not an existing day/month/year date"))
+        .when(F.col("p_fill_sequence").isNull(), F.lit("invalid fill_sequence: not digits below 2^31"))
+        .when(F.col("p_quantity").isNull(), F.lit("invalid quantity: not a decimal-comma number fitting decimal(15,4)"))
+        .when(
+            t["price"].isNotNull() & F.col("p_price").isNull(),
+            F.lit("invalid price: not a decimal-comma number fitting decimal(15,4)"),
+        )
+        .when(
+            t["fee"].isNotNull() & F.col("p_fee").isNull(),
+            F.lit("invalid fee: not a decimal-comma number fitting decimal(15,4)"),
+        )
+        .when(
+            F.col("p_price").isNotNull() & F.col("p_total_value").isNull(),
+            F.lit("invalid total_value: price times quantity does not fit decimal(15,4)"),
+        )
     )
+    internal = [f"t_{f}" for f in FILL_CSV_FIELDS] + ["_exact_price", "_exact_quantity"]
+    return derived.select("*", reason.alias("reject_reason")).drop(*internal)
 
 
 VALID_FILL_COLUMNS = [
@@ -102,19 +117,29 @@ VALID_FILL_COLUMNS = [
 ]
 
 
+def keep_where(parsed: DataFrame, keep: Column, columns: list) -> DataFrame:
+    """The rows of ``parsed`` where ``keep`` holds, projected to ``columns``.
+
+    Written as a generator of zero or one row per line rather than a filter: the
+    optimizer pushes a filter below the parsing projections and inlines every
+    parser into its condition, which parses each line twice in one oversized
+    generated method. A generator is not pushed down, so each line is parsed once.
+    """
+    return parsed.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
+
+
 def valid_fills(parsed: DataFrame) -> DataFrame:
     """Typed fills of the lines that pass validation, with their line id and arrival."""
-    ok = parsed.where(F.col("reject_reason").isNull())
-    return ok.select(
-        *LINE_ID,
-        "received_at",
-        *[F.col(f"p_{c}").alias(c) for c in VALID_FILL_COLUMNS],
+    return keep_where(
+        parsed,
+        F.col("reject_reason").isNull(),
+        [*LINE_ID, "received_at", *[F.col(f"p_{c}").alias(c) for c in VALID_FILL_COLUMNS]],
     )
 
 
 def rejected_fill_lines(parsed: DataFrame) -> DataFrame:
     """Lines that fail validation, raw fields unchanged, with the first failed rule."""
-    return parsed.where(F.col("reject_reason").isNotNull()).select(*LINE_ID, *FILL_CSV_FIELDS, "reject_reason")
+    return keep_where(parsed, F.col("reject_reason").isNotNull(), [*LINE_ID, *FILL_CSV_FIELDS, "reject_reason"])
 
 
 def incomplete_fills(valid: DataFrame) -> DataFrame:

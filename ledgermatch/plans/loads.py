@@ -22,51 +22,74 @@ from ledgermatch.sources.tables import read_table, run_folder, write_table
 @dataclasses.dataclass
 class FillLoad:
     """Outcome of loading bank fill lines: the updated ledger, the quarantined lines,
-    the incomplete-fill warnings and the line counts."""
+    the incomplete-fill warnings, the line counts, and the valid and parsed lines."""
 
     ledger: DataFrame
     rejected: DataFrame
     incomplete: DataFrame
     counts: DataFrame
-    valid: DataFrame | None = None
+    valid: DataFrame
+    parsed: DataFrame
 
 
-def load_fill_lines(
-    lines: DataFrame, ledger: DataFrame | None, as_of: dt.datetime, zone: str = BANK_ZONE
-) -> FillLoad:
-    """Parse, validate and upsert raw fill lines onto ``ledger`` (lazy).
-
-    ``lines`` has ``file_name``, ``line_no``, ``received_at`` and the ten text
-    fields; a ``malformed_line`` column, when present, rejects the lines it marks.
-    Invalid lines change nothing.
-    """
+def parse_lines(lines: DataFrame, zone: str = BANK_ZONE) -> DataFrame:
+    """Parsed and validated raw lines; a ``malformed_line`` column, when present,
+    rejects the lines it marks."""
     parsed = B.parse_fill_lines(lines, zone)
     if "malformed_line" in lines.columns:
         parsed = parsed.withColumn(
             "reject_reason",
             F.when(F.col("malformed_line").isNotNull(), F.lit("malformed line: field count differs from header"))
             .otherwise(F.col("reject_reason")),
-        )
+        ).drop("malformed_line")
+    return parsed
+
+
+def load_parsed_lines(parsed: DataFrame, ledger: DataFrame | None, as_of: dt.datetime) -> FillLoad:
+    """Upsert the valid ones of already parsed lines onto ``ledger`` (lazy)."""
     valid = B.valid_fills(parsed)
     return FillLoad(
         ledger=U.upsert_fills(ledger, valid, as_of),
         rejected=B.rejected_fill_lines(parsed),
         incomplete=B.incomplete_fills(valid),
-        counts=B.ingest_counts(lines),
+        counts=B.ingest_counts(parsed),
         valid=valid,
+        parsed=parsed,
     )
 
 
-def write_fill_load(load: FillLoad, out_dir: str) -> FillLoad:
-    """Write a fill load's outputs under ``out_dir``; returns them read back.
+def load_fill_lines(
+    lines: DataFrame, ledger: DataFrame | None, as_of: dt.datetime, zone: str = BANK_ZONE
+) -> FillLoad:
+    """Parse, validate and upsert raw fill lines onto ``ledger`` (lazy).
+
+    ``lines`` has ``file_name``, ``line_no``, ``received_at`` and the ten text
+    fields. Invalid lines change nothing.
+    """
+    return load_parsed_lines(parse_lines(lines, zone), ledger, as_of)
+
 
-    Warnings about incomplete fills and the rejects are written before the ledger,
-    so they are on record before the load lands."""
+def write_fill_load(
+    lines: DataFrame, ledger: DataFrame | None, as_of: dt.datetime, out_dir: str, zone: str = BANK_ZONE
+) -> FillLoad:
+    """Load fill lines and write the results under ``out_dir``; returns them read back.
+
+    Every line is parsed once and written with its reject reason
+    (``parsed_lines``, the load's audit trail); the warnings about incomplete
+    fills, the rejects and the counts are written next, so they are on record
+    before the new ledger lands, and all of them read the parsed table instead
+    of the input files.
+    """
+    parsed = write_table(parse_lines(lines, zone), f"{out_dir}/parsed_lines")
+    load = load_parsed_lines(parsed, ledger, as_of)
     incomplete = write_table(load.incomplete, f"{out_dir}/incomplete_fills")
     rejected = write_table(load.rejected, f"{out_dir}/rejected_lines")
     counts = write_table(load.counts, f"{out_dir}/ingest_counts")
-    ledger = write_table(load.ledger.select([F.col(f.name).cast(f.dataType) for f in FILL_LEDGER.fields]), f"{out_dir}/fill_ledger")
-    return FillLoad(ledger=ledger, rejected=rejected, incomplete=incomplete, counts=counts)
+    typed = load.ledger.select([F.col(f.name).cast(f.dataType) for f in FILL_LEDGER.fields])
+    new_ledger = write_table(typed, f"{out_dir}/fill_ledger")
+    return FillLoad(
+        ledger=new_ledger, rejected=rejected, incomplete=incomplete, counts=counts, valid=load.valid, parsed=parsed
+    )
 
 
 def ingest_fill_files(
@@ -85,7 +108,7 @@ def ingest_fill_files(
     """
     lines = read_fill_csv(spark, input_path)
     ledger = spark.read.schema(FILL_LEDGER).parquet(ledger_path) if ledger_path else None
-    return write_fill_load(load_fill_lines(lines, ledger, as_of, zone), out_dir)
+    return write_fill_load(lines, ledger, as_of, out_dir, zone)
 
 
 @dataclasses.dataclass
@@ -114,8 +137,7 @@ def fill_feed_upsert(spark: SparkSession, data_dir: str, as_of: dt.datetime = LO
 
 def fill_ledger_after_load(spark: SparkSession, data_dir: str, as_of: dt.datetime = LOAD_AS_OF) -> DataFrame:
     """The stored fill ledger after loading the whole bank feed (written to a run folder)."""
-    load = load_fill_lines(fill_rows(spark, data_dir), fill_ledger(spark, data_dir), as_of)
-    return write_fill_load(load, run_folder(spark, "fill_load")).ledger
+    return write_fill_load(fill_rows(spark, data_dir), fill_ledger(spark, data_dir), as_of, run_folder(spark, "fill_load")).ledger
 
 
 def fill_ledger_as_of(
@@ -173,9 +195,7 @@ class LedgerLoad:
 def load_ledgers(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetime = LOAD_AS_OF) -> LedgerLoad:
     """Load both raw feeds into their stored ledgers and write the results under
     ``out_dir``: both updated ledgers, quarantined lines and messages, warnings."""
-    fills = write_fill_load(
-        load_fill_lines(fill_rows(spark, data_dir), fill_ledger(spark, data_dir), as_of), f"{out_dir}/bank"
-    )
+    fills = write_fill_load(fill_rows(spark, data_dir), fill_ledger(spark, data_dir), as_of, f"{out_dir}/bank")
     exchange = write_exchange_load(
         load_exchange_messages(exchange_trades(spark, data_dir), exchange_ledger(spark, data_dir), as_of),
         f"{out_dir}/exchange",
