@@ -166,41 +166,51 @@ def run_audit(parsed: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Per file: lines read, valid, rejected and incomplete, and the distinct keys it
     inserted (first appearance anywhere) or updated (the key existed before the
     line: stored, from an earlier file, or from an earlier line of the same file).
+
+    One aggregate per (file, fill key) carries everything the three parts need;
+    its shuffle is shared by all of them, so the lines are parsed once.
     """
-    counts = parsed.groupBy("file_name").agg(
+    valid = F.col("reject_reason").isNull()
+    per = parsed.groupBy(
+        "file_name", F.col("p_trade_number").alias("trade_number"), F.col("p_fill_sequence").alias("fill_sequence")
+    ).agg(
         F.max("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(F.col("reject_reason").isNull()).alias("valid_lines"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_lines"),
-        F.count_if(F.col("reject_reason").isNull() & F.col("p_price").isNull()).alias("incomplete_lines"),
-    )
-    valid = parsed.where(F.col("reject_reason").isNull()).select(
-        "file_name",
-        "line_no",
-        "received_at",
-        F.col("p_trade_number").alias("trade_number"),
-        F.col("p_fill_sequence").alias("fill_sequence"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(valid).alias("valid"),
+        F.count_if(valid & F.col("p_price").isNull()).alias("incomplete"),
+        F.min(F.when(valid, _order(False))).alias("first_ord"),
     )
-    per_file_key = valid.groupBy("file_name", *FILL_KEY).agg(F.count(F.lit(1)).alias("n"))
-    v = fill_versions_keys(ledger, valid)
-    first_file = v.groupBy(*FILL_KEY).agg(F.min_by(F.col("file_name"), F.col("ord")).alias("first_file"))
-    flags = per_file_key.join(first_file, FILL_KEY).select(
-        "file_name",
-        F.col("file_name").eqNullSafe(F.col("first_file")).alias("inserted"),
-        (~F.col("file_name").eqNullSafe(F.col("first_file")) | (F.col("n") >= 2)).alias("updated"),
+    files = per.groupBy("file_name").agg(
+        F.max("received_at").alias("received_at"),
+        F.sum("lines").alias("lines_read"),
+        F.sum("valid").alias("valid_lines"),
+        (F.sum("lines") - F.sum("valid")).alias("rejected_lines"),
+        F.sum("incomplete").alias("incomplete_lines"),
     )
-    keys = flags.groupBy("file_name").agg(
-        F.count_if("inserted").alias("inserted_keys"), F.count_if("updated").alias("updated_keys")
+    touched = per.where(F.col("valid") > 0)
+    first_file = touched.groupBy(*FILL_KEY).agg(F.min_by("file_name", F.col("first_ord")).alias("first_file"))
+    if ledger is not None:
+        stored = ledger.select(*FILL_KEY).distinct().withColumn("_stored", F.lit(True))
+        first_file = first_file.join(stored, FILL_KEY, "left").select(
+            *FILL_KEY, F.when(F.col("_stored").isNull(), F.col("first_file")).alias("first_file")
+        )
+    inserted = F.col("file_name").eqNullSafe(F.col("first_file"))
+    keys = (
+        touched.join(first_file, FILL_KEY)
+        .groupBy("file_name")
+        .agg(
+            F.count_if(inserted).alias("inserted_keys"),
+            F.count_if(~inserted | (F.col("valid") >= 2)).alias("updated_keys"),
+        )
     )
-    out = counts.join(keys, "file_name", "left")
     zero = F.lit(0).cast("bigint")
-    return out.select(
+    return files.join(keys, "file_name", "left").select(
         "file_name",
         "received_at",
-        "lines_read",
-        "valid_lines",
-        "rejected_lines",
-        "incomplete_lines",
+        F.col("lines_read").cast("bigint").alias("lines_read"),
+        F.col("valid_lines").cast("bigint").alias("valid_lines"),
+        F.col("rejected_lines").cast("bigint").alias("rejected_lines"),
+        F.col("incomplete_lines").cast("bigint").alias("incomplete_lines"),
         F.coalesce("inserted_keys", zero).alias("inserted_keys"),
         F.coalesce("updated_keys", zero).alias("updated_keys"),
     )
