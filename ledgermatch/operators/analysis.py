@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import fill_ref
-from ledgermatch.operators.alerts import is_critical, threshold_literal
+from ledgermatch.operators.alerts import is_critical
 from ledgermatch.operators.match import _dec
 from ledgermatch.schemas import (
     MATCH_KEY,
@@ -27,7 +27,6 @@ from ledgermatch.schemas import (
     MISSING_IN_BANK,
     MISSING_IN_EXCHANGE,
     QTY_MISMATCH,
-    QTY_SUM,
     QTY_TOLERANCE,
     VALUE_MISMATCH,
     VALUE_SUM,

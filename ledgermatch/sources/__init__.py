@@ -1,12 +1,6 @@
 """Readers and writers: stored ledgers, raw feeds, the bank's CSV files and
-versioned Parquet tables."""
+Parquet tables written by jobs."""
 
-from ledgermatch.sources.tables import (
-    latest_version,
-    read_table,
-    run_folder,
-    write_table,
-    write_version,
-)
+from ledgermatch.sources.tables import read_table, run_folder, write_table
 
-__all__ = ["latest_version", "read_table", "run_folder", "write_table", "write_version"]
+__all__ = ["read_table", "run_folder", "write_table"]

@@ -7,7 +7,6 @@ filter pushdown apply to every job.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,49 +76,3 @@ def _fs_path(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers under ``table_dir`` whose write finished (``_SUCCESS`` present)."""
-    fs, hpath = _fs_path(spark, table_dir)
-    if not fs.exists(hpath):
-        return []
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(success):
-                versions.append(int(name[2:]))
-    return sorted(versions)
-
-
-def latest_version(spark: SparkSession, table_dir: str, schema) -> DataFrame | None:
-    """The newest committed version of a versioned table, or None when there is none."""
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(f"{table_dir}/v={versions[-1]}")
-
-
-def write_version(df: DataFrame, table_dir: str, version: int) -> DataFrame:
-    """Commit ``df`` as version ``version`` of a versioned table.
-
-    A version that is already committed is left as it is, so replaying a batch
-    after a restart is harmless. A half-written version (no ``_SUCCESS``) is
-    overwritten.
-    """
-    spark = df.sparkSession
-    path = f"{table_dir}/v={version}"
-    if version not in committed_versions(spark, table_dir):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few helpers that work on local files."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

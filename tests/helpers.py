@@ -73,7 +73,6 @@ def fill_ledger_rows(spark: SparkSession, rows: list[tuple], stamp=dt.datetime(2
     """Stored fills from (trade_number, fill_sequence, product, direction, quantity,
     price, counterparty, 'YYYY-MM-DD' Sydney day)."""
     from ledgermatch.functions import local_midnight_to_utc
-    from pyspark.sql import functions as F
 
     out = []
     for tn, seq, product, direction, qty, price, cp, day in rows:
