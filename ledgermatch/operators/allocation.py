@@ -8,10 +8,10 @@ share exactly the overlap of their intervals: first in, first out, splitting a
 fill or a trade where a boundary falls inside it.
 
 Every overlapping pair has one interval starting inside the other, so the pairs
-come from two as-of lookups - each fill start finds the trade covering it, each
-trade start the fill covering it - done as ordered scans that carry the last
-interval forward. No group is paired all-against-all, and a group holding a third
-of the rows is spread over many tasks (see :mod:`.ordered`).
+come from as-of lookups - each fill start finds the trade covering it, each trade
+start the fill covering it - done in one ordered scan that carries the latest
+interval of each side forward. No group is paired all-against-all, and a group
+holding a third of the rows is spread over many tasks (see :mod:`.ordered`).
 
 Quantities that find no partner - the excess of the larger side, fills or trades
 in groups without a counterparty (such groups never pair) and non-positive bank
@@ -30,39 +30,40 @@ from ledgermatch.schemas import MATCH_KEY
 QTY = "decimal(38,4)"
 
 
-def _intervals(df: DataFrame, order: list[str]) -> DataFrame:
-    run = scan_in_order(df, MATCH_KEY, order, value="qty", total_name="end")
+def _intervals(sides: DataFrame) -> DataFrame:
+    """Both sides' cumulative intervals in one ordered scan keyed by group and side."""
+    run = scan_in_order(sides, [*MATCH_KEY, "side"], ["_o"], value="qty", total_name="end")
     return run.withColumn("start", (F.col("end") - F.col("qty")).cast(QTY)).withColumn("end", F.col("end").cast(QTY))
 
 
-def _lookup(points: DataFrame, intervals: DataFrame, id_col: str, points_first: bool) -> DataFrame:
-    """For each point (MATCH_KEY, pos, pid), the interval (id, start, end) with the
-    greatest start at or before ``pos`` - strictly before when ``points_first``."""
-    tagged = points.select(
+def _overlaps(intervals: DataFrame) -> DataFrame:
+    """Pairs of overlapping bank and exchange intervals.
+
+    One scan over every interval start of a group, exchange starts first at equal
+    positions, carries the latest interval of each side. A bank start then sees
+    the trade covering it (one starting at the same point included); an exchange
+    start sees the fill it falls strictly inside. Every overlapping pair is found
+    exactly once: by whichever interval starts later, or by the bank start when
+    both start together."""
+    events = intervals.select(
         *MATCH_KEY,
-        F.col("pos"),
-        F.lit(0 if points_first else 1).alias("_tie"),
-        F.col("pid").alias("_point"),
-        F.lit(None).cast("string").alias("_iv"),
-    ).unionByName(
-        intervals.select(
-            *MATCH_KEY,
-            F.col("start").alias("pos"),
-            F.lit(1 if points_first else 0).alias("_tie"),
-            F.lit(None).cast("string").alias("_point"),
-            F.to_json(F.struct(F.col(id_col).alias("id"), F.col("start").cast("string").alias("s"), F.col("end").cast("string").alias("e"))).alias("_iv"),
-        )
+        F.col("start").alias("pos"),
+        F.when(F.col("side") == "E", 0).otherwise(1).alias("_tie"),
+        F.col("ref"),
+        F.col("side"),
+        F.when(F.col("side") == "B", F.col("packed")).alias("_bank"),
+        F.when(F.col("side") == "E", F.col("packed")).alias("_exch"),
+    )
+    scanned = scan_in_order(events, MATCH_KEY, ["pos", "_tie", "ref"], carry=["_bank", "_exch"])
+    iv = "ref string, s string, e string"
+    other = F.when(F.col("side") == "B", F.from_json("last__exch", iv)).otherwise(F.from_json("last__bank", iv))
+    hits = scanned.select(*MATCH_KEY, "side", "ref", "pos", other.alias("o")).where(
+        F.col("o").isNotNull() & (F.col("pos") < F.col("o.e").cast(QTY))
     )
-    tagged = tagged.withColumn("_seq", F.concat_ws("|", F.col("_point"), F.col("_iv")))
-    scanned = scan_in_order(tagged, MATCH_KEY, ["pos", "_tie", "_seq"], carry=["_iv"])
-    hit = F.from_json("last__iv", "id string, s string, e string")
-    return scanned.where(F.col("_point").isNotNull()).select(
+    return hits.select(
         *MATCH_KEY,
-        "pos",
-        F.col("_point").alias("pid"),
-        hit["id"].alias("iv_id"),
-        hit["s"].cast(QTY).alias("iv_start"),
-        hit["e"].cast(QTY).alias("iv_end"),
+        F.when(F.col("side") == "B", F.col("ref")).otherwise(F.col("o.ref")).alias("fill_ref"),
+        F.when(F.col("side") == "E", F.col("ref")).otherwise(F.col("o.ref")).alias("unique_id"),
     )
 
 
@@ -96,22 +97,27 @@ def allocate_fills(fills: DataFrame, trades: DataFrame, exchange_tz: str = "UTC"
     bank = bank_all.where(keyed & (F.col("qty") > 0)).join(both, MATCH_KEY, "left_semi")
     exch = exch_all.where(keyed & (F.col("qty") > 0)).join(both, MATCH_KEY, "left_semi")
 
-    b = _intervals(bank, ["fill_ref"])
-    e = _intervals(exch.withColumn("_o", F.concat_ws("|", F.col("trade_date_utc").cast("string"), "unique_id")), ["_o"])
-    # Fill starts inside a trade interval (equal starts count here), and trade
-    # starts strictly inside a fill interval.
-    fb = _lookup(b.select(*MATCH_KEY, F.col("start").alias("pos"), F.col("fill_ref").alias("pid")), e, "unique_id", False)
-    fe = _lookup(e.select(*MATCH_KEY, F.col("start").alias("pos"), F.col("unique_id").alias("pid")), b, "fill_ref", True)
-    b_iv = b.select(*MATCH_KEY, "fill_ref", F.col("start").alias("b_start"), F.col("end").alias("b_end"))
-    e_iv = e.select(*MATCH_KEY, "unique_id", F.col("start").alias("e_start"), F.col("end").alias("e_end"))
-    pairs_b = fb.where(F.col("pos") < F.col("iv_end")).select(
-        *MATCH_KEY, F.col("pid").alias("fill_ref"), F.col("iv_id").alias("unique_id")
+    sides = bank.select(*MATCH_KEY, F.lit("B").alias("side"), F.col("fill_ref").alias("ref"), F.col("fill_ref").alias("_o"), "qty").unionByName(
+        exch.select(
+            *MATCH_KEY,
+            F.lit("E").alias("side"),
+            F.col("unique_id").alias("ref"),
+            F.concat_ws("|", F.col("trade_date_utc").cast("string"), "unique_id").alias("_o"),
+            "qty",
+        )
+    )
+    intervals = _intervals(sides).withColumn(
+        "packed",
+        F.to_json(F.struct(F.col("ref"), F.col("start").cast("string").alias("s"), F.col("end").cast("string").alias("e"))),
+    )
+    b_iv = intervals.where(F.col("side") == "B").select(
+        *MATCH_KEY, F.col("ref").alias("fill_ref"), F.col("start").alias("b_start"), F.col("end").alias("b_end")
     )
-    pairs_e = fe.where((F.col("pos") < F.col("iv_end")) & (F.col("pos") > F.col("iv_start"))).select(
-        *MATCH_KEY, F.col("iv_id").alias("fill_ref"), F.col("pid").alias("unique_id")
+    e_iv = intervals.where(F.col("side") == "E").select(
+        *MATCH_KEY, F.col("ref").alias("unique_id"), F.col("start").alias("e_start"), F.col("end").alias("e_end")
     )
     pairs = (
-        pairs_b.unionByName(pairs_e)
+        _overlaps(intervals)
         .join(b_iv, [*MATCH_KEY, "fill_ref"])
         .join(e_iv, [*MATCH_KEY, "unique_id"])
         .select(

@@ -40,10 +40,13 @@ def _local_scan(keys: Sequence[str], value: str | None, carry: Sequence[str]):
                 yield out
                 continue
             kdf = pdf[list(keys)].astype(object)
-            tuples = [tuple(None if pd.isna(v) else v for v in row) for row in kdf.itertuples(index=False)]
-            new_run = [tuples[0] != prev_key] + [tuples[i] != tuples[i - 1] for i in range(1, len(tuples))]
+            kdf = kdf.where(kdf.notna(), None)
+            first = tuple(kdf.iloc[0])
+            changed = (kdf.ne(kdf.shift()) & ~(kdf.isna() & kdf.shift().isna())).any(axis=1)
+            changed.iloc[0] = first != prev_key
+            new_run = changed.to_numpy()
             runs = pd.Series(new_run, index=pdf.index).cumsum()
-            continuing = (runs == runs.iloc[0]) & (not new_run[0])
+            continuing = (runs == runs.iloc[0]) & (not bool(new_run[0]))
             if value is not None:
                 # Exact decimal running sums: one cumulative sum over the batch,
                 # minus the sum before each run starts, plus the carried-in total.
@@ -52,7 +55,8 @@ def _local_scan(keys: Sequence[str], value: str | None, carry: Sequence[str]):
                 total = np.cumsum(vals, dtype=object)
                 run_start = np.flatnonzero(np.asarray(new_run))
                 starts = np.maximum.accumulate(np.where(np.asarray(new_run), np.arange(len(vals)), 0))
-                before = np.array([total[i - 1] if i > 0 else 0 for i in starts], dtype=object)
+                shifted = np.concatenate([np.array([0], dtype=object), total[:-1]])
+                before = shifted[starts]
                 if len(run_start) == 0 or run_start[0] != 0:
                     before = np.where(continuing.to_numpy(), before - prev_sum, before)
                 out["_lsum"] = total - before
@@ -63,7 +67,7 @@ def _local_scan(keys: Sequence[str], value: str | None, carry: Sequence[str]):
                 if prev_carry[c] is not None:
                     filled = filled.astype(object).where(~(continuing & filled.isna()), prev_carry[c])
                 out[f"_l_{c}"] = filled
-            prev_key = tuples[-1]
+            prev_key = tuple(kdf.iloc[-1])
             prev_sum = out["_lsum"].iloc[-1] if value is not None else 0
             prev_carry = {c: (None if pd.isna(out[f"_l_{c}"].iloc[-1]) else out[f"_l_{c}"].iloc[-1]) for c in carry}
             yield out

@@ -41,9 +41,12 @@ def shared_dir(spark: SparkSession) -> str:
     visible to other executors.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
     folder = tempfile.mkdtemp(prefix="ledgermatch-")
