@@ -1,7 +1,7 @@
 """Column expressions shared by the operators. All are built-in Spark functions,
 so they run inside whole-stage code generation with no Python in the task."""
 
-from ledgermatch.functions.keys import clean_key, exchange_trade_date
+from ledgermatch.functions.keys import clean_key, exchange_trade_date, timestamp_literal
 from ledgermatch.functions.money import money_text, plural_issues
 from ledgermatch.functions.parsing import (
     exact_decimal_comma,
@@ -27,4 +27,5 @@ __all__ = [
     "parse_dmy_date",
     "parse_fill_sequence",
     "plural_issues",
+    "timestamp_literal",
 ]

@@ -3,6 +3,8 @@ cleaned text keys."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,10 @@ def clean_key(c: Column | str, empty_as_null: bool = False) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     cleaned = F.upper(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
     return F.when(cleaned != "", cleaned) if empty_as_null else cleaned
+
+
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A zoneless timestamp literal. Built from text, so neither the Python process
+    zone nor the session zone can shift it (a Python datetime literal would pass
+    through a zoned timestamp)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions import exchange_trade_date
+from ledgermatch.functions import exchange_trade_date, timestamp_literal
 from ledgermatch.operators.aggregate import bank_totals, exchange_totals
 from ledgermatch.schemas import (
     MATCH_KEY,
@@ -149,8 +149,8 @@ def reconcile_day(
     end = start + dt.timedelta(days=1)
     bank_side = fills.where(F.col("trade_date_aest") == F.lit(day))
     exchange_side = trades.where(
-        (F.col("trade_date_utc") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("trade_date_utc") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("trade_date_utc") >= timestamp_literal(start))
+        & (F.col("trade_date_utc") < timestamp_literal(end))
     )
     return reconcile(bank_side, exchange_side, qty_tolerance, value_tolerance)
 

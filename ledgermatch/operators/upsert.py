@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.functions import timestamp_literal
 from ledgermatch.schemas import FILL_FIXED, FILL_KEY, FILL_LEDGER, FILL_MUTABLE
 
 def _no_time() -> Column:
@@ -24,7 +25,7 @@ def _no_time() -> Column:
 
 
 def _stamp(as_of: dt.datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return timestamp_literal(as_of)
 
 
 def _order(stored: bool) -> Column:

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.functions import timestamp_literal
 from ledgermatch.operators import exchange as X
 from ledgermatch.operators import fills as B
 from ledgermatch.operators import upsert as U
@@ -147,7 +148,7 @@ def fill_ledger_as_of(
     as_of: dt.datetime = LOAD_AS_OF,
 ) -> DataFrame:
     """The fill ledger as it stood after loading only the files received by ``cutoff``."""
-    lines = fill_rows(spark, data_dir).where(F.col("received_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+    lines = fill_rows(spark, data_dir).where(F.col("received_at") <= timestamp_literal(cutoff))
     return load_fill_lines(lines, fill_ledger(spark, data_dir), as_of).ledger
 
 

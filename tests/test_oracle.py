@@ -74,3 +74,25 @@ def test_every_sql_file_has_a_job():
 def test_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     compare(JOBS[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fill_ledger_after_load",
+        "alert_digest",
+        "late_fill_lines",
+        "fill_ledger_as_of",
+        "ledger_break_report_local_dates",
+        "local_midnight_to_utc",
+        "exchange_feed_load",
+        "daily_ledger_break_report",
+    ],
+)
+def test_session_time_zone_does_not_matter(spark, data_root, name):
+    data_dir = f"{data_root}/sf0.001"
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        compare(JOBS[name](spark, data_dir), name, data_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

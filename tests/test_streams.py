@@ -155,3 +155,13 @@ def test_report_refresh_equals_batch_report(spark, tmp_path):
     want = reconcile(fills, trades).select(*REPORT_COLUMNS)
     assert sorted(map(tuple, result.report.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert result.alerts.count() > 0
+
+
+def test_arrival_time_is_utc_in_any_session_zone(spark, tmp_path):
+    write_csv(str(tmp_path), "x.csv", [_row("T1", 1, "5", "1,76")], DAY)
+    spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+    try:
+        got = read_fill_csv(spark, str(tmp_path)).first()["received_at"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == DAY
