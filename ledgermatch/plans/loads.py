@@ -15,9 +15,17 @@ from ledgermatch.operators import upsert as U
 from ledgermatch.operators.analysis import status_delta
 from ledgermatch.operators.match import reconcile
 from ledgermatch.plans.common import LOAD_AS_OF, exchange_ledger, exchange_trades, fill_ledger, fill_rows
-from ledgermatch.schemas import BANK_ZONE, EXCHANGE_LEDGER, FILL_LEDGER, REPORT_COLUMNS
+from ledgermatch.schemas import BANK_ZONE, FILL_LEDGER, REPORT_COLUMNS
 from ledgermatch.sources.fill_csv import read_fill_csv
-from ledgermatch.sources.tables import run_folder, write_table
+from ledgermatch.sources.ledger_store import (
+    append_exchange_messages,
+    apply_fill_lines,
+    create_exchange_store,
+    create_fill_store,
+    read_exchange_store,
+    read_fill_store,
+)
+from ledgermatch.sources.tables import path_exists, run_folder, write_table
 
 
 @dataclasses.dataclass
@@ -70,46 +78,55 @@ def load_fill_lines(
     return load_parsed_lines(parse_lines(lines, zone), ledger, as_of)
 
 
-def write_fill_load(
-    lines: DataFrame, ledger: DataFrame | None, as_of: dt.datetime, out_dir: str, zone: str = BANK_ZONE
-) -> FillLoad:
-    """Load fill lines and write the results under ``out_dir``; returns them read back.
-
-    Every line is parsed once and written with its reject reason
-    (``parsed_lines``, the load's audit trail); the warnings about incomplete
-    fills, the rejects and the counts are written next, so they are on record
-    before the new ledger lands, and all of them read the parsed table instead
-    of the input files.
-    """
+def write_fill_outputs(lines: DataFrame, out_dir: str, zone: str = BANK_ZONE) -> DataFrame:
+    """Parse ``lines`` once and write the parsed lines (the load's audit trail), the
+    incomplete-fill warnings, the rejects and the counts under ``out_dir``, before
+    any ledger changes. Returns the written parsed lines."""
     parsed = write_table(parse_lines(lines, zone), f"{out_dir}/parsed_lines")
-    load = load_parsed_lines(parsed, ledger, as_of)
-    incomplete = write_table(load.incomplete, f"{out_dir}/incomplete_fills")
-    rejected = write_table(load.rejected, f"{out_dir}/rejected_lines")
-    counts = write_table(load.counts, f"{out_dir}/ingest_counts")
-    typed = load.ledger.select([F.col(f.name).cast(f.dataType) for f in FILL_LEDGER.fields])
-    new_ledger = write_table(typed, f"{out_dir}/fill_ledger")
+    write_table(B.incomplete_fills(B.valid_fills(parsed)), f"{out_dir}/incomplete_fills")
+    write_table(B.rejected_fill_lines(parsed), f"{out_dir}/rejected_lines")
+    write_table(B.ingest_counts(parsed), f"{out_dir}/ingest_counts")
+    return parsed
+
+
+def load_into_fill_store(
+    spark: SparkSession, lines: DataFrame, store_path: str, out_dir: str, as_of: dt.datetime, zone: str = BANK_ZONE
+) -> FillLoad:
+    """Load fill lines into the day-partitioned fill store at ``store_path``: write
+    the audit trail, warnings, rejects and counts under ``out_dir``, then rewrite
+    only the trade days the valid lines touch."""
+    parsed = write_fill_outputs(lines, out_dir, zone)
+    valid = B.valid_fills(parsed)
+    apply_fill_lines(valid, store_path, f"{out_dir}/staged_days", as_of)
     return FillLoad(
-        ledger=new_ledger, rejected=rejected, incomplete=incomplete, counts=counts, valid=load.valid, parsed=parsed
+        ledger=read_fill_store(spark, store_path),
+        rejected=spark.read.parquet(f"{out_dir}/rejected_lines"),
+        incomplete=spark.read.parquet(f"{out_dir}/incomplete_fills"),
+        counts=spark.read.parquet(f"{out_dir}/ingest_counts"),
+        valid=valid,
+        parsed=parsed,
     )
 
 
 def ingest_fill_files(
     spark: SparkSession,
     input_path: str,
-    ledger_path: str | None,
+    store_path: str,
     out_dir: str,
     as_of: dt.datetime,
     zone: str = BANK_ZONE,
 ) -> FillLoad:
-    """Load the bank's CSV fill files under ``input_path`` onto the stored ledger at
-    ``ledger_path`` (a Parquet table; None for an empty ledger) and write the new
-    ledger, rejects, warnings and counts under ``out_dir``.
+    """Load the bank's CSV fill files under ``input_path`` into the fill store at
+    ``store_path`` and write rejects, warnings and counts under ``out_dir``.
 
-    Fails with ``FileNotFoundError`` when ``input_path`` is missing.
+    A missing store starts empty; :func:`ledgermatch.sources.ledger_store.create_fill_store`
+    starts one from an existing ledger. Fails with ``FileNotFoundError`` when
+    ``input_path`` is missing.
     """
     lines = read_fill_csv(spark, input_path)
-    ledger = spark.read.schema(FILL_LEDGER).parquet(ledger_path) if ledger_path else None
-    return write_fill_load(lines, ledger, as_of, out_dir, zone)
+    if not path_exists(spark, store_path):
+        create_fill_store(spark.createDataFrame([], FILL_LEDGER), store_path)
+    return load_into_fill_store(spark, lines, store_path, out_dir, as_of, zone)
 
 
 @dataclasses.dataclass
@@ -123,12 +140,14 @@ def load_exchange_messages(trades: DataFrame, ledger: DataFrame, as_of: dt.datet
     return ExchangeLoad(ledger=X.insert_if_absent(ledger, trades, as_of), rejected=X.rejected_messages(trades))
 
 
-def write_exchange_load(load: ExchangeLoad, out_dir: str) -> ExchangeLoad:
-    rejected = write_table(load.rejected, f"{out_dir}/rejected_messages")
-    ledger = write_table(
-        load.ledger.select([F.col(f.name).cast(f.dataType) for f in EXCHANGE_LEDGER.fields]), f"{out_dir}/exchange_ledger"
-    )
-    return ExchangeLoad(ledger=ledger, rejected=rejected)
+def load_into_exchange_store(
+    spark: SparkSession, messages: DataFrame, store_path: str, out_dir: str, as_of: dt.datetime
+) -> ExchangeLoad:
+    """Quarantine invalid messages under ``out_dir``, then append each new id's first
+    valid message to the exchange store at ``store_path``."""
+    rejected = write_table(X.rejected_messages(messages), f"{out_dir}/rejected_messages")
+    append_exchange_messages(messages, store_path, as_of)
+    return ExchangeLoad(ledger=read_exchange_store(spark, store_path), rejected=rejected)
 
 
 def fill_feed_upsert(spark: SparkSession, data_dir: str, as_of: dt.datetime = LOAD_AS_OF) -> DataFrame:
@@ -137,8 +156,11 @@ def fill_feed_upsert(spark: SparkSession, data_dir: str, as_of: dt.datetime = LO
 
 
 def fill_ledger_after_load(spark: SparkSession, data_dir: str, as_of: dt.datetime = LOAD_AS_OF) -> DataFrame:
-    """The stored fill ledger after loading the whole bank feed (written to a run folder)."""
-    return write_fill_load(fill_rows(spark, data_dir), fill_ledger(spark, data_dir), as_of, run_folder(spark, "fill_load")).ledger
+    """The stored fill ledger after loading the whole bank feed into a store started
+    from it in a run folder."""
+    run = run_folder(spark, "fill_load")
+    create_fill_store(fill_ledger(spark, data_dir), f"{run}/fill_ledger")
+    return load_into_fill_store(spark, fill_rows(spark, data_dir), f"{run}/fill_ledger", f"{run}/out", as_of).ledger
 
 
 def fill_ledger_as_of(
@@ -153,9 +175,13 @@ def fill_ledger_as_of(
 
 
 def exchange_feed_load(spark: SparkSession, data_dir: str, as_of: dt.datetime = LOAD_AS_OF) -> DataFrame:
-    """The stored exchange ledger after inserting the feed's new ids (written to a run folder)."""
-    load = load_exchange_messages(exchange_trades(spark, data_dir), exchange_ledger(spark, data_dir), as_of)
-    return write_exchange_load(load, run_folder(spark, "exchange_load")).ledger
+    """The stored exchange ledger after appending the feed's new ids, in a store
+    started from it in a run folder."""
+    run = run_folder(spark, "exchange_load")
+    create_exchange_store(exchange_ledger(spark, data_dir), f"{run}/exchange_ledger")
+    return load_into_exchange_store(
+        spark, exchange_trades(spark, data_dir), f"{run}/exchange_ledger", f"{run}/out", as_of
+    ).ledger
 
 
 def ignored_exchange_resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,12 +220,14 @@ class LedgerLoad:
 
 
 def load_ledgers(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetime = LOAD_AS_OF) -> LedgerLoad:
-    """Load both raw feeds into their stored ledgers and write the results under
-    ``out_dir``: both updated ledgers, quarantined lines and messages, warnings."""
-    fills = write_fill_load(fill_rows(spark, data_dir), fill_ledger(spark, data_dir), as_of, f"{out_dir}/bank")
-    exchange = write_exchange_load(
-        load_exchange_messages(exchange_trades(spark, data_dir), exchange_ledger(spark, data_dir), as_of),
-        f"{out_dir}/exchange",
+    """Start both ledger stores from the stored tables under ``out_dir``, then load
+    both raw feeds into them: quarantined lines and messages and the warnings are
+    written next to the updated ledgers."""
+    create_fill_store(fill_ledger(spark, data_dir), f"{out_dir}/fill_ledger")
+    create_exchange_store(exchange_ledger(spark, data_dir), f"{out_dir}/exchange_ledger")
+    fills = load_into_fill_store(spark, fill_rows(spark, data_dir), f"{out_dir}/fill_ledger", f"{out_dir}/bank", as_of)
+    exchange = load_into_exchange_store(
+        spark, exchange_trades(spark, data_dir), f"{out_dir}/exchange_ledger", f"{out_dir}/exchange", as_of
     )
     return LedgerLoad(fills=fills, exchange=exchange)
 
@@ -217,25 +245,3 @@ def ledger_break_delta(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     trades = X.insert_if_absent(exchange_ledger(spark, data_dir), exchange_trades(spark, data_dir), as_of)
     after = reconcile(fills, trades, with_refs=False)
     return status_delta(before, after)
-
-
-__all__ = [
-    "ExchangeLoad",
-    "FillLoad",
-    "LedgerLoad",
-    "end_to_end_ledger_match",
-    "exchange_feed_load",
-    "fill_correction_history",
-    "fill_feed_upsert",
-    "fill_key_conflicts",
-    "fill_ledger_after_load",
-    "fill_ledger_as_of",
-    "ignored_exchange_resends",
-    "ingest_fill_files",
-    "ingest_run_audit",
-    "ledger_break_delta",
-    "load_exchange_messages",
-    "load_fill_lines",
-    "load_ledgers",
-    "upsert_change_log",
-]

@@ -55,7 +55,7 @@ def test_missing_required_column_fails(spark, tmp_path):
 
 def test_missing_input_path_raises(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        ingest_fill_files(spark, str(tmp_path / "nowhere"), None, str(tmp_path / "out"), AS_OF)
+        ingest_fill_files(spark, str(tmp_path / "nowhere"), str(tmp_path / "store"), str(tmp_path / "out"), AS_OF)
 
 
 def test_short_and_long_lines_are_exposed_and_rejected(spark, tmp_path):
@@ -63,7 +63,7 @@ def test_short_and_long_lines_are_exposed_and_rejected(spark, tmp_path):
     write_csv(str(tmp_path / "in"), "x.csv", lines, DAY)
     read = read_fill_csv(spark, str(tmp_path / "in")).orderBy("line_no").collect()
     assert [r["malformed_line"] is not None for r in read] == [False, True, True]
-    load = ingest_fill_files(spark, str(tmp_path / "in"), None, str(tmp_path / "out"), AS_OF)
+    load = ingest_fill_files(spark, str(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "out"), AS_OF)
     assert [r["trade_number"] for r in load.ledger.collect()] == ["T1"]
     assert sorted(r["trade_number"] for r in load.rejected.collect()) == ["T2", "T3"]
 
