@@ -28,7 +28,7 @@ def _stored(spark):
         [
             ("T1", 1, "GAS", "BUY", "5", "2", "ACME", "2025-01-14"),
             ("T2", 1, "GAS", "BUY", "3", "2", "ACME", "2025-01-15"),
-            ("T3", 1, "OIL", "SELL", "4", "1", "BETA", "2025-01-16"),
+            ("T3", 1, "OIL", "SELL", "4", "1", "BETA", "2025-03-16"),
         ],
     )
 
@@ -43,15 +43,15 @@ def _lines(spark):
     return fill_rows(spark, [line("f.csv", 2 + i, T0, *f) for i, f in enumerate(fields)])
 
 
-def test_load_rewrites_only_touched_days(spark, tmp_path):
+def test_load_rewrites_only_touched_months(spark, tmp_path):
     store = str(tmp_path / "store")
     create_fill_store(_stored(spark), store)
     before = _files(store)
     load = load_into_fill_store(spark, _lines(spark), store, str(tmp_path / "out"), AS_OF)
     after = _files(store)
-    untouched = [p for p in before if "2025-01-15" in p or "2025-01-16" in p]
+    untouched = [p for p in before if "trade_month=2025-03-01" in p]
     assert untouched and all(after.get(p) == before[p] for p in untouched)
-    assert any("2025-01-20" in p for p in after)
+    assert not [p for p in before if "trade_month=2025-01-01" in p and after.get(p) == before[p]]
     want = load_fill_lines(_lines(spark), _stored(spark), AS_OF).ledger
     assert sorted(map(tuple, load.ledger.collect())) == sorted(map(tuple, want.collect()))
     t1 = load.ledger.where("trade_number = 'T1'").first()
