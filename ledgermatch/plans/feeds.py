@@ -9,6 +9,7 @@ from ledgermatch.functions import local_midnight_to_utc, parse_decimal_comma, pa
 from ledgermatch.operators import exchange as X
 from ledgermatch.operators import fills as B
 from ledgermatch.plans.common import exchange_trades, fill_rows
+from ledgermatch.plans.loads import ignored_exchange_resends
 
 LINE_ID = ["file_name", "line_no"]
 
@@ -105,3 +106,36 @@ def exchange_first_message(spark: SparkSession, data_dir: str) -> DataFrame:
         "received_at",
         "msg_seq",
     )
+
+
+def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed quality per arrival day: bank lines read, and rejected lines per rule.
+
+    ``rule`` is the reject reason up to its first ':' (for example ``invalid
+    price``), so the same failure groups together whatever its detail."""
+    parsed = B.parse_fill_lines(fill_rows(spark, data_dir))
+    rule = F.when(F.col("reject_reason").isNotNull(), F.split("reject_reason", ":").getItem(0))
+    day = F.col("received_at").cast("date").alias("received_date")
+    per_day = parsed.groupBy(day).agg(F.count(F.lit(1)).alias("lines_read"))
+    per_rule = (
+        parsed.where(F.col("reject_reason").isNotNull())
+        .groupBy(day, rule.alias("rule"))
+        .agg(F.count(F.lit(1)).alias("rejected_lines"))
+    )
+    return per_rule.join(per_day, "received_date").select("received_date", "rule", "rejected_lines", "lines_read")
+
+
+def exchange_resend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exchange feed behaviour per arrival day: messages, invalid messages, and valid
+    messages the insert-if-absent load ignores - split into exact repeats and
+    repeats that would have changed the trade."""
+    trades = exchange_trades(spark, data_dir)
+    day = F.col("received_at").cast("date").alias("received_date")
+    ignored = ignored_exchange_resends(spark, data_dir).select("msg_seq", "differs")
+    tagged = trades.select("msg_seq", day, X.is_valid_message().alias("valid")).join(ignored, "msg_seq", "left")
+    return tagged.groupBy("received_date").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(~F.col("valid")).alias("invalid"),
+        F.count_if(F.col("differs").isNotNull() & ~F.col("differs")).alias("repeated_unchanged"),
+        F.count_if(F.col("differs")).alias("repeated_changed"),
+    )

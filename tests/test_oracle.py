@@ -51,6 +51,8 @@ JOBS = {
     "late_exchange_messages": feeds.late_exchange_messages,
     "rejected_exchange_messages": feeds.rejected_exchange_messages,
     "exchange_first_message": feeds.exchange_first_message,
+    "reject_reason_summary": feeds.reject_reason_summary,
+    "exchange_resend_summary": feeds.exchange_resend_summary,
     "exchange_feed_load": loads.exchange_feed_load,
     "ignored_exchange_resends": loads.ignored_exchange_resends,
     "fill_feed_upsert": loads.fill_feed_upsert,
