@@ -76,6 +76,8 @@ class AlertRun:
     summary: DataFrame
     summary_lines: DataFrame
     headline: DataFrame
+    summary_text: DataFrame
+    alert_text: DataFrame
     folder: str
 
 
@@ -95,11 +97,14 @@ def run_alerts(
     """
     report = write_table(reconcile(fills, trades), f"{out_dir}/report")
     summary = A.summary_stats(report, threshold)
+    feed = A.alert_feed(A.critical_alerts(A.alert_columns(report), threshold))
     outputs = {
-        "feed": A.alert_feed(A.critical_alerts(A.alert_columns(report), threshold)),
+        "feed": feed,
         "summary": summary,
         "summary_lines": A.summary_rows(summary),
         "headline": A.alert_digest(summary, as_of),
+        "summary_text": A.summary_display(A.summary_rows(summary)),
+        "alert_text": A.alert_lines(feed),
     }
     spark = report.sparkSession
     read = {}

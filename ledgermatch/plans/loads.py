@@ -78,11 +78,30 @@ def load_fill_lines(
     return load_parsed_lines(parse_lines(lines, zone), ledger, as_of)
 
 
-def write_fill_outputs(lines: DataFrame, out_dir: str, zone: str = BANK_ZONE) -> DataFrame:
+class InvalidLinesError(ValueError):
+    """A load in ``on_invalid="fail"`` mode met invalid lines; nothing was loaded."""
+
+
+def write_fill_outputs(
+    lines: DataFrame, out_dir: str, zone: str = BANK_ZONE, on_invalid: str = "quarantine"
+) -> DataFrame:
     """Parse ``lines`` once and write the parsed lines (the load's audit trail), the
     incomplete-fill warnings, the rejects and the counts under ``out_dir``, before
-    any ledger changes. Returns the written parsed lines."""
+    any ledger changes. Returns the written parsed lines.
+
+    ``on_invalid="fail"`` refuses the whole batch when any line is invalid:
+    :class:`InvalidLinesError` is raised after the audit trail is written and
+    before any ledger is touched. The default quarantines invalid lines.
+    """
+    if on_invalid not in ("quarantine", "fail"):
+        raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
     parsed = write_table(parse_lines(lines, zone), f"{out_dir}/parsed_lines")
+    if on_invalid == "fail":
+        bad = parsed.where(F.col("reject_reason").isNotNull())
+        first = bad.select("file_name", "line_no", "reject_reason").limit(3).collect()
+        if first:
+            detail = "; ".join(f"{r['file_name']}:{r['line_no']} {r['reject_reason']}" for r in first)
+            raise InvalidLinesError(f"{bad.count()} invalid line(s), nothing loaded: {detail}")
     write_table(B.incomplete_fills(B.valid_fills(parsed)), f"{out_dir}/incomplete_fills")
     write_table(B.rejected_fill_lines(parsed), f"{out_dir}/rejected_lines")
     write_table(B.ingest_counts(parsed), f"{out_dir}/ingest_counts")
@@ -90,12 +109,18 @@ def write_fill_outputs(lines: DataFrame, out_dir: str, zone: str = BANK_ZONE) ->
 
 
 def load_into_fill_store(
-    spark: SparkSession, lines: DataFrame, store_path: str, out_dir: str, as_of: dt.datetime, zone: str = BANK_ZONE
+    spark: SparkSession,
+    lines: DataFrame,
+    store_path: str,
+    out_dir: str,
+    as_of: dt.datetime,
+    zone: str = BANK_ZONE,
+    on_invalid: str = "quarantine",
 ) -> FillLoad:
-    """Load fill lines into the day-partitioned fill store at ``store_path``: write
+    """Load fill lines into the month-partitioned fill store at ``store_path``: write
     the audit trail, warnings, rejects and counts under ``out_dir``, then rewrite
-    only the trade days the valid lines touch."""
-    parsed = write_fill_outputs(lines, out_dir, zone)
+    only the trade months the valid lines touch."""
+    parsed = write_fill_outputs(lines, out_dir, zone, on_invalid)
     valid = B.valid_fills(parsed)
     apply_fill_lines(valid, store_path, f"{out_dir}/staged_days", as_of)
     return FillLoad(
@@ -115,9 +140,11 @@ def ingest_fill_files(
     out_dir: str,
     as_of: dt.datetime,
     zone: str = BANK_ZONE,
+    on_invalid: str = "quarantine",
 ) -> FillLoad:
     """Load the bank's CSV fill files under ``input_path`` into the fill store at
-    ``store_path`` and write rejects, warnings and counts under ``out_dir``.
+    ``store_path`` and write rejects, warnings and counts under ``out_dir``
+    (``on_invalid="fail"`` refuses the whole batch instead of quarantining).
 
     A missing store starts empty; :func:`ledgermatch.sources.ledger_store.create_fill_store`
     starts one from an existing ledger. Fails with ``FileNotFoundError`` when
@@ -126,7 +153,7 @@ def ingest_fill_files(
     lines = read_fill_csv(spark, input_path)
     if not path_exists(spark, store_path):
         create_fill_store(spark.createDataFrame([], FILL_LEDGER), store_path)
-    return load_into_fill_store(spark, lines, store_path, out_dir, as_of, zone)
+    return load_into_fill_store(spark, lines, store_path, out_dir, as_of, zone, on_invalid)
 
 
 @dataclasses.dataclass

@@ -253,3 +253,61 @@ def test_exchange_resend_keeps_first(spark):
     after = insert_if_absent(stored, msgs, dt.datetime(2026, 4, 1))
     got = {r["unique_id"]: (r["trade_price"], r["created_at"]) for r in after.collect()}
     assert got == {"x1": (Decimal("2"), AS_OF), "x2": (Decimal("3"), dt.datetime(2026, 4, 1))}
+
+
+def test_fail_mode_refuses_the_whole_batch(spark, tmp_path):
+    from ledgermatch.plans.loads import InvalidLinesError, load_into_fill_store
+    from ledgermatch.sources.ledger_store import create_fill_store, read_fill_store
+
+    store = str(tmp_path / "store")
+    create_fill_store(fill_ledger_rows(spark, [("T0", 1, "GAS", "BUY", "5", "2", "ACME", "2025-01-14")]), store)
+    rows = [
+        ["14/01/2025", "T1", "1", "GAS", "EEX", "BUY", "5", "1,76", "ACME", None],
+        ["31/02/2025", "T2", "1", "GAS", "EEX", "BUY", "5", "1,76", "ACME", None],
+    ]
+    with pytest.raises(InvalidLinesError, match="1 invalid line"):
+        load_into_fill_store(spark, _lines(spark, *rows), store, str(tmp_path / "out"), AS_OF, on_invalid="fail")
+    assert [r["trade_number"] for r in read_fill_store(spark, store).collect()] == ["T0"]
+    load = load_into_fill_store(spark, _lines(spark, *rows), store, str(tmp_path / "out2"), AS_OF)
+    assert sorted(r["trade_number"] for r in load.ledger.collect()) == ["T0", "T1"]
+
+
+def test_display_lines_pad_without_cutting(spark):
+    summary = spark.createDataFrame(
+        [(13, 8, 0, 2, 3, 5, D("54.84"))],
+        "total_contracts long, matched long, discrepancies long, missing_trades long, missing_invoices long, "
+        "critical_alerts long, total_discrepancy_amount decimal(38,8)",
+    )
+    lines = [r["line"] for r in A.summary_display(A.summary_rows(summary)).orderBy("position").collect()]
+    assert lines[0] == "Total Contracts          : 13"
+    assert lines[6] == "Total Discrepancy Amount : 54.84"
+    feed = spark.createDataFrame(
+        [("T1-1", "GAS", "ACME", "MATCHED", "$1,234,567,890,123.45", "$0.00", "$-7.32", None)],
+        "contract string, product string, counterparty string, status string, trade_total string, "
+        "invoice_total string, amount_diff string, risk_label string",
+    )
+    row = A.alert_lines(feed).first()
+    assert row["heading"] == "T1-1 | ACME"
+    assert row["amounts"] == "Trade: $1,234,567,890,123.45 Invoice: $0.00           Diff: $-7.32"
+
+
+def test_report_view_answers_sql(spark, data_root):
+    from ledgermatch.plans.reports import register_views
+
+    register_views(spark, f"{data_root}/sf0.001")
+    n = spark.sql("select count(*) from reconciliation_report").first()[0]
+    m = spark.sql("select count(*) from reconciliation_report where recon_status = 'MATCHED'").first()[0]
+    assert n > m > 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_report_totals_equal_ledger_totals(spark, data_root, folder):
+    from ledgermatch.plans import reports
+
+    row = reports.control_totals(spark, f"{data_root}/{folder}").first()
+    assert row["ledger_bank_quantity"] == row["report_bank_quantity"]
+    assert row["ledger_bank_value"] == row["report_bank_value"]
+    assert row["ledger_exchange_quantity"] == row["report_exchange_quantity"]
+    assert row["ledger_exchange_value"] == row["report_exchange_value"]
+    counts = reports.status_counts(spark, f"{data_root}/{folder}").agg(F.sum("rows")).first()[0]
+    assert counts == reports.ledger_break_report(spark, f"{data_root}/{folder}").count()
