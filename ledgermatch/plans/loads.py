@@ -117,12 +117,12 @@ def load_into_fill_store(
     zone: str = BANK_ZONE,
     on_invalid: str = "quarantine",
 ) -> FillLoad:
-    """Load fill lines into the month-partitioned fill store at ``store_path``: write
-    the audit trail, warnings, rejects and counts under ``out_dir``, then rewrite
-    only the trade months the valid lines touch."""
+    """Load fill lines into the fill store at ``store_path``: write the audit
+    trail, warnings, rejects and counts under ``out_dir``, then commit a new store
+    version that rewrites only the trade months the valid lines touch."""
     parsed = write_fill_outputs(lines, out_dir, zone, on_invalid)
     valid = B.valid_fills(parsed)
-    apply_fill_lines(valid, store_path, f"{out_dir}/staged_days", as_of)
+    apply_fill_lines(valid, store_path, as_of)
     return FillLoad(
         ledger=read_fill_store(spark, store_path),
         rejected=spark.read.parquet(f"{out_dir}/rejected_lines"),

@@ -1,7 +1,9 @@
-"""Versioned tables committed per stream batch."""
+"""Per-batch state of a stream, committed whole and never overwritten."""
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +11,14 @@ from pyspark.sql import types as T
 
 
 class BatchState:
-    """Tables that a stream rewrites once per batch, under ``state_dir``.
-
-    Each table lives in ``<state_dir>/<name>/v=<batch_id>``; a batch is committed
-    when ``<state_dir>/_commits/<batch_id>`` exists, written after all its tables.
-    Readers take the newest committed batch, so a half-written batch is never
-    seen. ``initial`` gives the state before the first batch (lazy DataFrames).
+    """Tables a stream rewrites once per batch, plus per-batch side outputs.
+
+    Every attempt at a batch writes into folders of its own
+    (``<state_dir>/<name>/v=<batch>-<attempt>``); the batch is committed when
+    ``<state_dir>/_commits/<batch>`` is created, a small file naming the folders of
+    that attempt. Readers take the newest committed batch, so a half-written or
+    abandoned attempt is never seen and nothing needs to be removed or
+    overwritten. ``initial`` gives the state before the first batch.
     """
 
     def __init__(
@@ -28,10 +32,11 @@ class BatchState:
         self.state_dir = state_dir.rstrip("/")
         self.schemas = schemas
         self._initial = initial
+        self._pending: dict[int, dict[str, str]] = {}
+        self._attempt: dict[int, str] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
-        root = self._Path(self.state_dir)
-        self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs = self._Path(self.state_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _marker(self, batch_id: int):
         return self._Path(f"{self.state_dir}/_commits/{batch_id}")
@@ -45,14 +50,16 @@ class BatchState:
     def is_committed(self, batch_id: int) -> bool:
         return bool(self._fs.exists(self._marker(batch_id)))
 
+    def _paths(self, batch_id: int) -> dict[str, str]:
+        text = self.spark.read.text(f"{self.state_dir}/_commits/{batch_id}", wholetext=True).first()[0]
+        return json.loads(text)
+
     def read(self, batch_id: int | None) -> dict[str, DataFrame]:
         """The tables as of ``batch_id`` (None: the initial state)."""
         if batch_id is None:
             return self._initial()
-        return {
-            name: self.spark.read.schema(schema).parquet(f"{self.state_dir}/{name}/v={batch_id}")
-            for name, schema in self.schemas.items()
-        }
+        paths = self._paths(batch_id)
+        return {name: self.spark.read.schema(schema).parquet(paths[name]) for name, schema in self.schemas.items()}
 
     def before(self, batch_id: int) -> dict[str, DataFrame]:
         """The state a batch starts from: the newest committed batch before it."""
@@ -63,26 +70,39 @@ class BatchState:
         done = self.committed()
         return self.read(done[-1] if done else None)
 
+    def _folder(self, batch_id: int, name: str) -> str:
+        attempt = self._attempt.setdefault(batch_id, uuid.uuid4().hex[:12])
+        return f"{self.state_dir}/{name}/v={batch_id}-{attempt}"
+
     def write(self, batch_id: int, name: str, df: DataFrame) -> DataFrame:
-        """Write table ``name`` of ``batch_id`` (overwriting a half-written attempt)
-        and return it read back; it stays invisible until the batch is marked."""
+        """Write table ``name`` of this attempt at ``batch_id`` and return it read
+        back; it stays invisible until the batch is marked."""
         schema = self.schemas[name]
-        path = f"{self.state_dir}/{name}/v={batch_id}"
-        df.select([df[f.name].cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(path)
+        path = self._folder(batch_id, name)
+        df.select([df[f.name].cast(f.dataType) for f in schema.fields]).write.parquet(path)
+        self._pending.setdefault(batch_id, {})[name] = path
         return self.spark.read.schema(schema).parquet(path)
 
+    def write_side(self, batch_id: int, name: str, df: DataFrame) -> None:
+        """Write a side output of the batch (rejects, counts) with its tables."""
+        path = self._folder(batch_id, name)
+        df.write.parquet(path)
+        self._pending.setdefault(batch_id, {})[name] = path
+
     def mark(self, batch_id: int) -> None:
-        """Make every table of ``batch_id`` visible at once."""
-        self._fs.create(self._marker(batch_id), True).close()
+        """Commit the attempt: every table and side output of ``batch_id`` becomes
+        visible at once."""
+        out = self._fs.create(self._marker(batch_id), False)
+        out.write(bytearray(json.dumps(self._pending.pop(batch_id, {}), sort_keys=True).encode("utf-8")))
+        out.close()
+        self._attempt.pop(batch_id, None)
 
     def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
-        """Write every table of ``batch_id``, then the commit marker."""
         for name, df in tables.items():
             self.write(batch_id, name, df)
         self.mark(batch_id)
 
-
-def append_batch_output(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one batch's side output (rejects, counts) to its own folder, replacing
-    an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    def side_output(self, name: str) -> DataFrame | None:
+        """Every committed batch's side output ``name``, unioned."""
+        paths = [p[name] for p in (self._paths(b) for b in self.committed()) if name in p]
+        return self.spark.read.parquet(*paths) if paths else None

@@ -5,7 +5,7 @@ import os
 
 from ledgermatch.operators.exchange import insert_if_absent
 from ledgermatch.plans.loads import load_fill_lines, load_into_exchange_store, load_into_fill_store
-from ledgermatch.sources.ledger_store import create_exchange_store, create_fill_store, read_fill_store
+from ledgermatch.sources.ledger_store import create_exchange_store, create_fill_store, fill_store, read_fill_store
 from tests.helpers import empty_exchange_ledger, exchange_rows, fill_ledger_rows, fill_rows, line
 
 AS_OF = dt.datetime(2026, 3, 1)
@@ -46,18 +46,30 @@ def _lines(spark):
 def test_load_rewrites_only_touched_months(spark, tmp_path):
     store = str(tmp_path / "store")
     create_fill_store(_stored(spark), store)
-    before = _files(store)
+    before = fill_store(spark, store).manifest()
+    files_before = _files(store)
     load = load_into_fill_store(spark, _lines(spark), store, str(tmp_path / "out"), AS_OF)
-    after = _files(store)
-    untouched = [p for p in before if "trade_month=2025-03-01" in p]
-    assert untouched and all(after.get(p) == before[p] for p in untouched)
-    assert not [p for p in before if "trade_month=2025-01-01" in p and after.get(p) == before[p]]
+    after = fill_store(spark, store).manifest()
+    assert after["2025-03-01"] == before["2025-03-01"]
+    assert after["2025-01-01"] != before["2025-01-01"]
+    # Nothing written before is changed or removed.
+    assert all(_files(store).get(p) == t for p, t in files_before.items())
     want = load_fill_lines(_lines(spark), _stored(spark), AS_OF).ledger
     assert sorted(map(tuple, load.ledger.collect())) == sorted(map(tuple, want.collect()))
     t1 = load.ledger.where("trade_number = 'T1'").first()
     assert t1["trade_date_aest"] == dt.date(2025, 1, 14) and t1["quantity"] == 7
 
 
+def test_older_versions_stay_readable(spark, tmp_path):
+    store = str(tmp_path / "store")
+    create_fill_store(_stored(spark), store)
+    load_into_fill_store(spark, _lines(spark), store, str(tmp_path / "out"), AS_OF)
+    table = fill_store(spark, store)
+    assert table.version() == 1
+    first = sorted(map(tuple, table.read(version=0).collect()))
+    assert first == sorted(map(tuple, _stored(spark).collect()))
+
+
 def test_rerunning_a_load_changes_nothing(spark, tmp_path):
     store = str(tmp_path / "store")
     create_fill_store(_stored(spark), store)

@@ -12,7 +12,7 @@ from ledgermatch.plans.loads import ingest_fill_files, load_fill_lines
 from ledgermatch.schemas import EXCHANGE_TRADES, FILL_CSV_FIELDS, REPORT_COLUMNS
 from ledgermatch.sources.fill_csv import read_fill_csv
 from ledgermatch.streaming.exchange import apply_message_batch, exchange_state, run_exchange_stream
-from ledgermatch.streaming.fills import run_fill_stream
+from ledgermatch.streaming.fills import fill_state, run_fill_stream
 from ledgermatch.streaming.report import run_report_refresh
 from tests.helpers import empty_exchange_ledger, empty_fill_ledger, exchange_rows, fill_ledger_rows, write_csv
 
@@ -87,7 +87,7 @@ def test_fill_stream_restart_equals_one_load(spark, tmp_path):
     assert sorted(n for n in os.listdir(f"{state}/_commits") if n.isdigit()) == ["0", "1", "2", "3"]
     want = sorted(map(tuple, _one_shot(spark, files).collect()))
     assert sorted(map(tuple, streamed.collect())) == want
-    counts = spark.read.parquet(f"{state}/ingest_counts").agg(F.sum("lines_read")).first()[0]
+    counts = fill_state(spark, state, empty_fill_ledger(spark)).side_output("ingest_counts").agg(F.sum("lines_read")).first()[0]
     assert counts == sum(len(lines) for _, lines, _ in files)
 
 
