@@ -76,6 +76,17 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small text file (a manifest or commit marker), read
+    on the Spark driver through the cluster's file system, without a Spark job."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))

@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgermatch.sources.tables import read_small_text
+
 
 class BatchState:
     """Tables a stream rewrites once per batch, plus per-batch side outputs.
@@ -51,8 +53,7 @@ class BatchState:
         return bool(self._fs.exists(self._marker(batch_id)))
 
     def _paths(self, batch_id: int) -> dict[str, str]:
-        text = self.spark.read.text(f"{self.state_dir}/_commits/{batch_id}", wholetext=True).first()[0]
-        return json.loads(text)
+        return json.loads(read_small_text(self.spark, f"{self.state_dir}/_commits/{batch_id}"))
 
     def read(self, batch_id: int | None) -> dict[str, DataFrame]:
         """The tables as of ``batch_id`` (None: the initial state)."""
