@@ -11,8 +11,9 @@ from ledgermatch.operators.match import reconcile
 from ledgermatch.plans.loads import ingest_fill_files, load_fill_lines
 from ledgermatch.schemas import EXCHANGE_TRADES, FILL_CSV_FIELDS, REPORT_COLUMNS
 from ledgermatch.sources.fill_csv import read_fill_csv
-from ledgermatch.streaming.exchange import apply_message_batch, exchange_state, run_exchange_stream
-from ledgermatch.streaming.fills import fill_state, run_fill_stream
+from ledgermatch.streaming.exchange import apply_message_batch, run_exchange_stream
+from ledgermatch.sources.ledger_store import exchange_store, fill_store
+from ledgermatch.streaming.fills import run_fill_stream, stream_outputs
 from ledgermatch.streaming.report import run_report_refresh
 from tests.helpers import empty_exchange_ledger, empty_fill_ledger, exchange_rows, fill_ledger_rows, write_csv
 
@@ -84,10 +85,10 @@ def test_fill_stream_restart_equals_one_load(spark, tmp_path):
     for name, lines, when in files[2:]:
         write_csv(landing, name, lines, when)
     streamed = run_fill_stream(spark, landing, empty_fill_ledger(spark), state, AS_OF, max_files_per_batch=1)
-    assert sorted(n for n in os.listdir(f"{state}/_commits") if n.isdigit()) == ["0", "1", "2", "3"]
+    assert fill_store(spark, f"{state}/fill_ledger").version() == 4
     want = sorted(map(tuple, _one_shot(spark, files).collect()))
     assert sorted(map(tuple, streamed.collect())) == want
-    counts = fill_state(spark, state, empty_fill_ledger(spark)).side_output("ingest_counts").agg(F.sum("lines_read")).first()[0]
+    counts = stream_outputs(spark, state, "ingest_counts").agg(F.sum("lines_read")).first()[0]
     assert counts == sum(len(lines) for _, lines, _ in files)
 
 
@@ -121,10 +122,11 @@ def test_exchange_stream_restart_and_replay(spark, tmp_path):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, want.collect()))
     assert {r["unique_id"]: str(r["trade_price"]) for r in streamed.collect()}["x1"] == "2.0000"
     # Replaying a committed batch changes nothing.
-    st = exchange_state(spark, state, empty_exchange_ledger(spark))
-    before = sorted(map(tuple, st.latest()["exchange_ledger"].collect()))
-    apply_message_batch(st, all_msgs, 0, AS_OF)
-    assert sorted(map(tuple, st.latest()["exchange_ledger"].collect())) == before
+    store = exchange_store(spark, f"{state}/exchange_ledger")
+    before = (store.version(), sorted(map(tuple, store.read().collect())))
+    apply_message_batch(f"{state}/exchange_ledger", all_msgs, 0, AS_OF)
+    store = exchange_store(spark, f"{state}/exchange_ledger")
+    assert (store.version(), sorted(map(tuple, store.read().collect()))) == before
 
 
 def test_report_refresh_equals_batch_report(spark, tmp_path):
