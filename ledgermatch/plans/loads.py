@@ -15,12 +15,11 @@ from ledgermatch.operators import upsert as U
 from ledgermatch.operators.analysis import status_delta
 from ledgermatch.operators.match import reconcile
 from ledgermatch.plans.common import LOAD_AS_OF, exchange_ledger, exchange_trades, fill_ledger, fill_rows
-from ledgermatch.schemas import BANK_ZONE, FILL_LEDGER, REPORT_COLUMNS
+from ledgermatch.schemas import BANK_ZONE, EXCHANGE_LEDGER, FILL_LEDGER, REPORT_COLUMNS
 from ledgermatch.sources.fill_csv import read_fill_csv
 from ledgermatch.sources.ledger_store import (
     append_exchange_messages,
     apply_fill_lines,
-    create_exchange_store,
     create_fill_store,
     read_exchange_store,
     read_fill_store,
@@ -133,6 +132,28 @@ def load_into_fill_store(
     )
 
 
+def load_fill_table(
+    lines: DataFrame, ledger: DataFrame | None, as_of: dt.datetime, out_dir: str, zone: str = BANK_ZONE
+) -> FillLoad:
+    """One-shot load: write the audit trail, warnings, rejects and counts, then the
+    updated ledger once as a table under ``out_dir``. For a run that starts from a
+    given ledger there is nothing to update in place, so one write is cheapest;
+    repeated loads of a kept ledger use the fill store instead."""
+    spark = lines.sparkSession
+    parsed = write_fill_outputs(lines, out_dir, zone)
+    valid = B.valid_fills(parsed)
+    updated = U.upsert_fills(ledger, valid, as_of)
+    typed = updated.select([F.col(f.name).cast(f.dataType) for f in FILL_LEDGER.fields])
+    return FillLoad(
+        ledger=write_table(typed, f"{out_dir}/fill_ledger"),
+        rejected=spark.read.parquet(f"{out_dir}/rejected_lines"),
+        incomplete=spark.read.parquet(f"{out_dir}/incomplete_fills"),
+        counts=spark.read.parquet(f"{out_dir}/ingest_counts"),
+        valid=valid,
+        parsed=parsed,
+    )
+
+
 def ingest_fill_files(
     spark: SparkSession,
     input_path: str,
@@ -167,6 +188,15 @@ def load_exchange_messages(trades: DataFrame, ledger: DataFrame, as_of: dt.datet
     return ExchangeLoad(ledger=X.insert_if_absent(ledger, trades, as_of), rejected=X.rejected_messages(trades))
 
 
+def load_exchange_table(messages: DataFrame, ledger: DataFrame, as_of: dt.datetime, out_dir: str) -> ExchangeLoad:
+    """One-shot insert-if-absent: quarantine invalid messages, then write the
+    updated ledger once as a table under ``out_dir``."""
+    rejected = write_table(X.rejected_messages(messages), f"{out_dir}/rejected_messages")
+    updated = X.insert_if_absent(ledger, messages, as_of)
+    typed = updated.select([F.col(f.name).cast(f.dataType) for f in EXCHANGE_LEDGER.fields])
+    return ExchangeLoad(ledger=write_table(typed, f"{out_dir}/exchange_ledger"), rejected=rejected)
+
+
 def load_into_exchange_store(
     spark: SparkSession, messages: DataFrame, store_path: str, out_dir: str, as_of: dt.datetime
 ) -> ExchangeLoad:
@@ -183,11 +213,8 @@ def fill_feed_upsert(spark: SparkSession, data_dir: str, as_of: dt.datetime = LO
 
 
 def fill_ledger_after_load(spark: SparkSession, data_dir: str, as_of: dt.datetime = LOAD_AS_OF) -> DataFrame:
-    """The stored fill ledger after loading the whole bank feed into a store started
-    from it in a run folder."""
-    run = run_folder(spark, "fill_load")
-    create_fill_store(fill_ledger(spark, data_dir), f"{run}/fill_ledger")
-    return load_into_fill_store(spark, fill_rows(spark, data_dir), f"{run}/fill_ledger", f"{run}/out", as_of).ledger
+    """The stored fill ledger after loading the whole bank feed, written to a run folder."""
+    return load_fill_table(fill_rows(spark, data_dir), fill_ledger(spark, data_dir), as_of, run_folder(spark, "fill_load")).ledger
 
 
 def fill_ledger_as_of(
@@ -202,13 +229,9 @@ def fill_ledger_as_of(
 
 
 def exchange_feed_load(spark: SparkSession, data_dir: str, as_of: dt.datetime = LOAD_AS_OF) -> DataFrame:
-    """The stored exchange ledger after appending the feed's new ids, in a store
-    started from it in a run folder."""
+    """The stored exchange ledger after adding the feed's new ids, written to a run folder."""
     run = run_folder(spark, "exchange_load")
-    create_exchange_store(exchange_ledger(spark, data_dir), f"{run}/exchange_ledger")
-    return load_into_exchange_store(
-        spark, exchange_trades(spark, data_dir), f"{run}/exchange_ledger", f"{run}/out", as_of
-    ).ledger
+    return load_exchange_table(exchange_trades(spark, data_dir), exchange_ledger(spark, data_dir), as_of, run).ledger
 
 
 def ignored_exchange_resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,14 +270,11 @@ class LedgerLoad:
 
 
 def load_ledgers(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetime = LOAD_AS_OF) -> LedgerLoad:
-    """Start both ledger stores from the stored tables under ``out_dir``, then load
-    both raw feeds into them: quarantined lines and messages and the warnings are
-    written next to the updated ledgers."""
-    create_fill_store(fill_ledger(spark, data_dir), f"{out_dir}/fill_ledger")
-    create_exchange_store(exchange_ledger(spark, data_dir), f"{out_dir}/exchange_ledger")
-    fills = load_into_fill_store(spark, fill_rows(spark, data_dir), f"{out_dir}/fill_ledger", f"{out_dir}/bank", as_of)
-    exchange = load_into_exchange_store(
-        spark, exchange_trades(spark, data_dir), f"{out_dir}/exchange_ledger", f"{out_dir}/exchange", as_of
+    """Load both raw feeds onto the stored tables and write the updated ledgers,
+    quarantined lines and messages and the warnings under ``out_dir``."""
+    fills = load_fill_table(fill_rows(spark, data_dir), fill_ledger(spark, data_dir), as_of, f"{out_dir}/bank")
+    exchange = load_exchange_table(
+        exchange_trades(spark, data_dir), exchange_ledger(spark, data_dir), as_of, f"{out_dir}/exchange"
     )
     return LedgerLoad(fills=fills, exchange=exchange)
 
