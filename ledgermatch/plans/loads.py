@@ -177,6 +177,27 @@ def ingest_fill_files(
     return load_into_fill_store(spark, lines, store_path, out_dir, as_of, zone, on_invalid)
 
 
+def ingest_fill_files_to_table(
+    spark: SparkSession,
+    input_path: str,
+    ledger_path: str | None,
+    out_dir: str,
+    as_of: dt.datetime,
+    zone: str = BANK_ZONE,
+    on_invalid: str = "quarantine",
+) -> FillLoad:
+    """One-shot CSV load: the stored ledger at ``ledger_path`` (a Parquet table;
+    None for an empty one) plus the files under ``input_path`` give a new ledger
+    table, written once under ``out_dir`` with the rejects, warnings and counts.
+
+    Fails with ``FileNotFoundError`` when ``input_path`` is missing."""
+    lines = read_fill_csv(spark, input_path)
+    ledger = spark.read.schema(FILL_LEDGER).parquet(ledger_path) if ledger_path else None
+    if on_invalid == "fail":
+        write_fill_outputs(lines, f"{out_dir}/check", zone, on_invalid)
+    return load_fill_table(lines, ledger, as_of, out_dir, zone)
+
+
 @dataclasses.dataclass
 class ExchangeLoad:
     ledger: DataFrame
