@@ -103,3 +103,33 @@ def test_exchange_store_appends_new_ids_once(spark, tmp_path):
     assert [r["unique_id"] for r in first.rejected.collect()] == ["x3"]
     again = load_into_exchange_store(spark, msgs, store, str(tmp_path / "o2"), AS_OF)
     assert again.ledger.count() == 2
+
+
+def test_compacting_the_exchange_store_keeps_its_rows(spark, tmp_path):
+    from ledgermatch.sources.ledger_store import compact_exchange_store, exchange_store
+
+    store = str(tmp_path / "xstore")
+    create_exchange_store(empty_exchange_ledger(spark), store)
+    for i in range(3):
+        msgs = exchange_rows(spark, [(f"x{i}", "GAS", "BUY", "5", "2", "ACME", "2025-01-14 03:00:00")], start_seq=i)
+        load_into_exchange_store(spark, msgs, store, str(tmp_path / f"o{i}"), AS_OF)
+    table = exchange_store(spark, store)
+    assert len(table.manifest()["2025-01-01"]) == 3
+    rows = sorted(map(tuple, table.read().collect()))
+    assert compact_exchange_store(spark, store, min_slices=2) == ["2025-01-01"]
+    table = exchange_store(spark, store)
+    assert len(table.manifest()["2025-01-01"]) == 1
+    assert sorted(map(tuple, table.read().collect())) == rows
+
+
+def test_one_shot_csv_load_to_a_table(spark, tmp_path):
+    from ledgermatch.plans.loads import ingest_fill_files_to_table
+    from tests.helpers import write_csv
+
+    lines = ["14/01/2025;T1;1;GAS;EEX;BUY;5;1,76;ACME;1,00", "31/02/2025;T2;1;GAS;EEX;BUY;5;1,76;ACME;1,00"]
+    write_csv(str(tmp_path / "in"), "f.csv", lines, T0)
+    ledger = str(tmp_path / "ledger")
+    _stored(spark).write.parquet(ledger)
+    load = ingest_fill_files_to_table(spark, str(tmp_path / "in"), ledger, str(tmp_path / "out"), AS_OF)
+    assert sorted(r["trade_number"] for r in load.ledger.collect()) == ["T1", "T2", "T3"]
+    assert [r["trade_number"] for r in load.rejected.collect()] == ["T2"]
