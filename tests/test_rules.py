@@ -311,3 +311,26 @@ def test_report_totals_equal_ledger_totals(spark, data_root, folder):
     assert row["ledger_exchange_value"] == row["report_exchange_value"]
     counts = reports.status_counts(spark, f"{data_root}/{folder}").agg(F.sum("rows")).first()[0]
     assert counts == reports.ledger_break_report(spark, f"{data_root}/{folder}").count()
+
+
+def test_hot_key_upsert_matches_replay(spark):
+    # One made-up fill key sent 600 times across 24 partitions, plus a few others.
+    import random
+
+    random.seed(5)
+    rows = []
+    for i in range(600):
+        price = random.choice([None, f"{random.randint(1, 99)},{random.randint(0, 99):02d}"])
+        rows.append(["14/01/2025", "HOT", "1", "GAS", "EEX", "BUY", str(1 + i % 7), price or "", f"CP{i % 3}", None])
+    rows += [["15/01/2025", f"T{i}", "1", "OIL", "EEX", "SELL", "2", "3", "ACME", None] for i in range(20)]
+    lines = fill_rows(
+        spark, [line(f"f{i % 9}.csv", 2 + i, T0 + dt.timedelta(minutes=i), *r) for i, r in enumerate(rows)]
+    ).repartition(24)
+    ledger = load_fill_lines(lines, None, AS_OF).ledger
+    hot = ledger.where("trade_number = 'HOT'").first()
+    last = rows[599]
+    first = rows[0]
+    assert hot["quantity"] == Decimal(last[6])
+    assert hot["price"] == (Decimal(last[7].replace(",", ".")) if last[7] else None)
+    assert hot["counterparty"] == first[8]
+    assert ledger.count() == 21
