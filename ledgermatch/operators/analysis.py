@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions import fill_ref
 from ledgermatch.operators.alerts import is_critical
-from ledgermatch.operators.match import _dec
+from ledgermatch.operators.match import decimal_literal
 from ledgermatch.schemas import (
     MATCH_KEY,
     MATCHED,
@@ -159,8 +159,8 @@ def date_shift_pairs(
     )
     j = b.join(e, ["product", "counterparty", "direction", "exchange_date"])
     j = j.where(
-        (F.abs(F.col("bank_quantity") - F.col("exchange_quantity")) <= _dec(qty_tolerance))
-        & (F.abs(F.col("bank_value") - F.col("exchange_value")) <= _dec(value_tolerance))
+        (F.abs(F.col("bank_quantity") - F.col("exchange_quantity")) <= decimal_literal(qty_tolerance))
+        & (F.abs(F.col("bank_value") - F.col("exchange_value")) <= decimal_literal(value_tolerance))
     )
     return j.select(
         "product",
@@ -184,8 +184,8 @@ def null_counterparty_pairs(
     b = nulls.where(F.col("recon_status") == MISSING_IN_EXCHANGE).select(*keys, "bank_quantity", "bank_value")
     e = nulls.where(F.col("recon_status") == MISSING_IN_BANK).select(*keys, "exchange_quantity", "exchange_value")
     j = b.join(e, keys)
-    would_match = (F.abs(F.col("bank_quantity") - F.col("exchange_quantity")) <= _dec(qty_tolerance)) & (
-        F.abs(F.col("bank_value") - F.col("exchange_value")) <= _dec(value_tolerance)
+    would_match = (F.abs(F.col("bank_quantity") - F.col("exchange_quantity")) <= decimal_literal(qty_tolerance)) & (
+        F.abs(F.col("bank_value") - F.col("exchange_value")) <= decimal_literal(value_tolerance)
     )
     return j.select(
         *keys, "bank_quantity", "exchange_quantity", "bank_value", "exchange_value", would_match.alias("would_match")

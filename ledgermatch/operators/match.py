@@ -32,7 +32,7 @@ from ledgermatch.schemas import (
 )
 
 
-def _dec(value: Decimal | str | float, scale: int = 8) -> Column:
+def decimal_literal(value: Decimal | str | float, scale: int = 8) -> Column:
     """A decimal literal, so tolerance tests never go through floating point."""
     value = Decimal(str(value))
     digits = max(len(value.as_tuple().digits), 1)
@@ -53,8 +53,8 @@ def recon_status(
     return (
         F.when(~has_bank, F.lit(MISSING_IN_BANK))
         .when(~has_exchange, F.lit(MISSING_IN_EXCHANGE))
-        .when(F.abs(quantity_diff) > _dec(qty_tolerance), F.lit(QTY_MISMATCH))
-        .when(F.abs(value_diff) > _dec(value_tolerance), F.lit(VALUE_MISMATCH))
+        .when(F.abs(quantity_diff) > decimal_literal(qty_tolerance), F.lit(QTY_MISMATCH))
+        .when(F.abs(value_diff) > decimal_literal(value_tolerance), F.lit(VALUE_MISMATCH))
         .otherwise(F.lit(MATCHED))
     )
 
