@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgermatch.llm.decontamination import find_leaks
 from ledgermatch.llm.language_id import identify_languages, learn_languages
 from ledgermatch.llm.pieces import encode_texts, read_model
+from ledgermatch.llm.repeats import remove_repeats
 from ledgermatch.llm.simhash import simhash_groups
 from ledgermatch.llm.url_filter import ALLOW, BLOCK, UrlTrie, filter_urls
 from ledgermatch.llm.window_dedup import remove_repeated_windows
@@ -53,3 +54,9 @@ def new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of earlier ones."""
     left = remove_repeated_windows(read_table(spark, data_dir, "documents"), words=13)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur twice."""
+    left = remove_repeats(read_table(spark, data_dir, "documents"), width=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

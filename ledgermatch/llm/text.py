@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in groups of about this many bytes; a longer text is one group.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 17
 
 SPACES = b" \t\n\v\f\r"
 _IN_WORD = np.ones(256, bool)
@@ -76,11 +76,10 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the 64 bits of the result (a bijection)."""
-    x = x ^ (x >> np.uint64(32))
-    x *= np.uint64(0xD6E8FEB86659FD93)
-    x ^= x >> np.uint64(32)
-    x *= np.uint64(0xD6E8FEB86659FD93)
-    x ^= x >> np.uint64(32)
+    x = x ^ (high := x >> np.uint64(32))
+    for _ in range(2):
+        x *= np.uint64(0xD6E8FEB86659FD93)
+        x ^= np.right_shift(x, np.uint64(32), out=high)
     return x
 
 
@@ -88,7 +87,7 @@ class Spans:
     """Hashes of spans of ``codes`` (one 64-bit code per position)."""
 
     def __init__(self, codes: np.ndarray):
-        size = 1 << max(20, int(len(codes)).bit_length())
+        size = 1 << max(18, int(len(codes)).bit_length())
         up, self._down = _powers(size)
         self._sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * up[: len(codes)], out=self._sums[1:])
@@ -98,18 +97,19 @@ class Spans:
         found *= self._down[starts]
         return mix(found + (ends - starts).astype(np.uint64))
 
-    def windows(self, width: int) -> np.ndarray:
-        """The hash of every run of ``width`` positions, by its start."""
+    def windows(self, width: int, mixed: bool = True) -> np.ndarray:
+        """The hash of every run of ``width`` positions, by its start. Unless ``mixed``,
+        only its high bits are as good as random."""
         n = max(0, len(self._sums) - width)
         found = self._sums[width : width + n] - self._sums[:n]
         found *= self._down[:n]
-        return mix(found + np.uint64(width))
+        return mix(found + np.uint64(width)) if mixed else found
 
 
 def byte_codes(data: np.ndarray, fold: bool = False, seed: int = 0) -> np.ndarray:
     """A 64-bit code per byte; with ``fold``, A-Z count as a-z."""
     codes = _BYTE_CODES[seed]
-    return codes[LOWER][data] if fold else codes[data]
+    return np.take(codes[LOWER] if fold else codes, data, mode="clip")
 
 
 def complete_windows(first_word: np.ndarray, width: int) -> np.ndarray:
