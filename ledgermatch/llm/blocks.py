@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 10 << 20
 
 
-def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """``block``, ``doc_id`` and ``text`` of every row, and the bytes of all texts."""
+def text_blocks(docs: DataFrame, *carried: str, block_bytes: int | None = None) -> tuple[DataFrame, int]:
+    """``block``, ``doc_id``, ``text`` and the ``carried`` columns of every row, and the
+    bytes of all texts."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(total // block_bytes + 1))
-    return docs.select(block.alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text"), total
+    block = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(total // (block_bytes or BLOCK_BYTES) + 1))
+    return docs.select(block.alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text", *carried), total
 
 
 def bits_for(items: float) -> int:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.text import Spans, byte_codes, complete_windows, groups, word_bounds
@@ -77,6 +77,32 @@ def _item_blocks(items: DataFrame, limit: int) -> Iterator[list[tuple[int, str]]
     yield block
 
 
+def leaks_in(items: DataFrame, text: Column, words: int = 5, share: float = 0.8, block_bytes: int = BLOCK_BYTES) -> Column:
+    """The benchmark items that a text holds, as an array of structs with ``item_id``,
+    ``n_shingles``, ``n_found`` and ``containment``. See ``find_leaks``."""
+    fields = [("item_id", pa.int64()), ("n_shingles", pa.int64()), ("n_found", pa.int64()), ("containment", pa.float64())]
+
+    def search(shared):
+        @F.arrow_udf("array<struct<item_id long, n_shingles long, n_found long, containment double>>")
+        def leaks(texts: pa.Array) -> pa.Array:
+            index, out = shared.value, [[] for _ in range(len(texts))]
+            for rows, data, at in groups(texts):
+                known: tuple = None, None
+                for row, width, n in sorted((r, index.items[n][1], n) for r, n in index.candidates(data, at)):
+                    item_id, _, runs = index.items[n]
+                    if known[0] != (row, width):
+                        known = (row, width), shingles(data[at[row] : at[row + 1]].tobytes().decode(), width)
+                    both = len(runs & known[1])
+                    if both >= share * len(runs) - 1e-9:
+                        out[rows.start + row].append(dict(zip(dict(fields), (item_id, len(runs), both, both / len(runs)))))
+            return pa.array(out, pa.list_(pa.struct(fields)))
+
+        return leaks(text)
+
+    context = items.sparkSession.sparkContext
+    return F.concat(*[search(context.broadcast(ItemIndex(block, words, share))) for block in _item_blocks(items, block_bytes)])
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, words: int = 5, share: float = 0.8, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every pair of a document and a benchmark item of whose distinct shingles the
     document holds at least ``share``.
@@ -86,31 +112,4 @@ def find_leaks(docs: DataFrame, items: DataFrame, words: int = 5, share: float =
     empty items and documents match nothing. A benchmark too large for one broadcast is
     taken in blocks, each against all documents. Repeated rows give repeated results.
     """
-    schema = "doc_id long, item_id long, n_shingles long, n_found long, containment double"
-
-    def search(shared):
-        def run(batches):
-            index = shared.value
-            for batch in batches:
-                out = []
-                for rows, data, at in groups(batch.column(1)):
-                    text = memoryview(data)
-                    known: dict[tuple[int, int], set] = {}
-                    for row, n in sorted(index.candidates(data, at)):
-                        item_id, width, runs = index.items[n]
-                        if (row, width) not in known:
-                            known = {(row, width): shingles(bytes(text[at[row] : at[row + 1]]).decode(), width)}
-                        both = len(runs & known[row, width])
-                        if both >= share * len(runs) - 1e-9:
-                            out.append((batch.column(0)[rows.start + row].as_py(), item_id, len(runs), both, both / len(runs)))
-                columns = list(zip(*out)) or [[]] * 5
-                kinds = [pa.int64()] * 4 + [pa.float64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "item_id", "n_shingles", "n_found", "containment"])
-
-        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
-
-    found = None
-    for block in _item_blocks(items, block_bytes):
-        part = search(docs.sparkSession.sparkContext.broadcast(ItemIndex(block, words, share)))
-        found = part if found is None else found.union(part)
-    return found
+    return docs.select("doc_id", F.inline(leaks_in(items, F.col("text"), words, share, block_bytes)))

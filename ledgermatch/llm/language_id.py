@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.text import groups
@@ -92,25 +92,31 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     return LanguageModel(tuple(r.lang for r in rows), np.log(counts / counts.sum(1, keepdims=True)))
 
 
+def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    """``lang_pred`` and ``score`` of a text, see ``identify_languages``."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        names, table = np.array([*shared.value.languages, UNDECIDED], object), shared.value.log_probability
+        best, sure = np.full(len(texts), len(table)), np.zeros(len(texts))
+        for rows, data, at in groups(texts) if len(table) else ():
+            bucket, letters = letter_trigrams(data, at)
+            has = np.flatnonzero(letters)
+            if len(has):
+                first = np.concatenate([[0], np.cumsum(letters)])[has]
+                fit = np.stack([np.add.reduceat(of[bucket], first) for of in table])
+                best[rows.start + has] = fit.argmax(0)
+                sure[rows.start + has] = 1 / np.exp(fit - fit.max(0)).sum(0)
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(sure)], ["lang_pred", "score"])
+
+    return predict(text)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the language's posterior probability,
     0 to 1) for every row. A text that is null or has no letter gets ``und`` and 0, as
     every text does where no language was learned. Of equals the first name wins.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches):
-        names, table = np.array([*shared.value.languages, UNDECIDED], object), shared.value.log_probability
-        for batch in batches:
-            best, sure = np.full(batch.num_rows, len(table)), np.zeros(batch.num_rows)
-            for rows, data, at in groups(batch.column(1)) if len(table) else ():
-                bucket, letters = letter_trigrams(data, at)
-                has = np.flatnonzero(letters)
-                if len(has):
-                    first = np.concatenate([[0], np.cumsum(letters)])[has]
-                    fit = np.stack([np.add.reduceat(of[bucket], first) for of in table])
-                    best[rows.start + has] = fit.argmax(0)
-                    sure[rows.start + has] = 1 / np.exp(fit - fit.max(0)).sum(0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best], pa.string()), pa.array(sure)], ["doc_id", "lang_pred", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    found = docs.select("doc_id", language_of(docs.sparkSession, model, F.col("text")).alias("found"))
+    return found.select("doc_id", "found.lang_pred", "found.score")

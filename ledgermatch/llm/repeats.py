@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from ledgermatch.llm.blocks import bits_for, cuts, from_planes, planes, text_blocks
 from ledgermatch.llm.run_index import END, RunIndex
@@ -70,16 +71,16 @@ def _intervals(start: np.ndarray, count: np.ndarray) -> tuple[bytes, bytes]:
     return planes(start.astype(np.int64)), planes(count.astype(np.int32))
 
 
-def remove_repeats(docs: DataFrame, width: int = 400, hot: int = HOT_SPANS) -> DataFrame:
+def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, hot: int = HOT_SPANS) -> DataFrame:
     """Every document without the bytes that lie in a string of ``width`` bytes which
     also starts anywhere else in the corpus, the same document included.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``kept``, the bytes left, which may cut through a character. Texts are UTF-8, a null
     one is empty, and strings never cross documents. All copies go, the first one too.
-    Repeated rows are separate documents.
+    Repeated rows are separate documents. The columns named in ``carried`` follow.
     """
-    blocks, total = text_blocks(docs)
+    blocks, total = text_blocks(docs, *carried)
     bits = bits_for(total / 100 / 200_000)
     text_bits = bits_for(total / 5 / INDEX_BYTES / 2)
 
@@ -203,14 +204,17 @@ def remove_repeats(docs: DataFrame, width: int = 400, hot: int = HOT_SPANS) -> D
         sums = [np.concatenate([[0], np.cumsum(x)]) for x in (gone, begins)]
         kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
         columns = [np.diff(at), *(np.diff(x[at]) for x in sums)]
-        return pa.table([table.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        columns = [table.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns), pa.array(kept, pa.binary())]
+        return pa.table([*columns, *map(table.column, carried)], schema.names)
 
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")]).add("kept", "binary")
+    schema = T.StructType(schema.fields + [docs.schema[c] for c in carried])
     of = "block long, share long, "
     own = blocks.groupBy("block")
     codes = own.applyInArrow(ask, of + "keys binary, number binary, example binary").groupBy("share").applyInArrow(merge, of + "code binary")
     shown = own.cogroup(codes.groupBy("block")).applyInArrow(show, of + "keys binary, start binary, count binary, texts binary")
     repeated = shown.groupBy("share").applyInArrow(compare, of + "start binary, count binary")
-    return own.cogroup(repeated.groupBy("block")).applyInArrow(clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return own.cogroup(repeated.groupBy("block")).applyInArrow(clean, schema)
 
 
 def _table(rows: list[tuple], *columns: str) -> pa.Table:
