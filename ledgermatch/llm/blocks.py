@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 5 << 20
 
 
 def text_blocks(docs: DataFrame, *carried: str, block_bytes: int | None = None) -> tuple[DataFrame, int]:

@@ -65,7 +65,7 @@ def components(links: DataFrame) -> DataFrame:
     links = links.select("a", "b").where("a != b").mapInArrow(_thin, "a long, b long")
     links, before = saved(links.distinct()), None
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 2**20)).first()
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = state

@@ -23,6 +23,13 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: No piece reaches from one of these parts of a text into the next.
 _PARTS = re.compile(r" *[^ \n]+| +|\n")
+#: Longer parts of a text are merged with a heap.
+SHORT = 64
+
+
+def _chance(key: int, start: int, size: int) -> int:
+    """A number below 2**64 that the key fixes for the merge of ``size`` characters."""
+    return (key ^ start << 32 ^ size) * 0x9E3779B97F4A7C15 % 0xFFFFFFFFFFFFFFC5
 
 
 class PieceCodec:
@@ -50,36 +57,55 @@ class PieceCodec:
     def part(self, text: str, variant: int) -> list[int]:
         """Piece ids of one part of a text."""
         # The mark for a space, where a text has it as a character, must stay apart.
-        symbols = [SPACE if c == " " else "" if c == SPACE else c for c in text]
-        n = len(symbols)
-        before, after, length = list(range(-1, n - 1)), list(range(1, n + 1)), [1] * n
-        scores, agenda = self.scores, []
-        for i in range(n - 1):
-            if symbols[i] and symbols[i + 1] and (score := scores.get(symbols[i] + symbols[i + 1])) is not None:
-                agenda.append((-score, i, i + 1, 2))
+        symbols = [SPACE if c == " " else "\n" if c == SPACE else c for c in text]
+        key = xxhash.xxh64_intdigest(text.encode(), self.seed ^ variant << 32)
+        merge = self._merge_short if len(text) <= SHORT else self._merge_long
+        found, ids, start = [], self.ids, 0
+        for symbol in merge(symbols, key):
+            if symbol in ids:
+                found.append(ids[symbol])
+            else:
+                found += [self.bytes[b] for b in text[start].encode()]
+            start += len(symbol)
+        return found
+
+    def _merge_short(self, symbols: list[str], key: int) -> list[str]:
+        """The agenda as a list with a score for each pair of neighbours."""
+        score, limit, never = self.scores.get, self.limit, float("-inf")
+        agenda = [score(a + b, never) for a, b in zip(symbols, symbols[1:])]
+        starts = list(range(len(symbols)))
+        while agenda and (best := max(agenda)) != never:
+            k = agenda.index(best)
+            merged = symbols[k] + symbols[k + 1]
+            if _chance(key, starts[k], len(merged)) < limit:
+                agenda[k] = never
+                continue
+            symbols[k] = merged
+            del symbols[k + 1], starts[k + 1], agenda[k]
+            if k:
+                agenda[k - 1] = score(symbols[k - 1] + merged, never)
+            if k < len(agenda):
+                agenda[k] = score(merged + symbols[k + 1], never)
+        return symbols
+
+    def _merge_long(self, symbols: list[str], key: int) -> list[str]:
+        """The same with a heap, for parts of any length."""
+        n, score, limit = len(symbols), self.scores.get, self.limit
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        agenda = [(-s, i, i + 1, 2) for i in range(n - 1) if (s := score(symbols[i] + symbols[i + 1])) is not None]
         heapify(agenda)
-        key = xxhash.xxh64_intdigest(text.encode(), self.seed ^ variant << 32) if self.limit else 0
         while agenda:
             _, i, j, size = heappop(agenda)
-            if not symbols[i] or not symbols[j] or length[i] + length[j] != size or after[i] != j:
-                continue
-            if self.limit and xxhash.xxh64_intdigest(b"%d %d %d" % (i, j, size), key) < self.limit:
+            if after[i] != j or not symbols[i] or len(symbols[i]) + len(symbols[j]) != size or _chance(key, i, size) < limit:
                 continue
             symbols[i] += symbols[j]
-            symbols[j], length[i], after[i] = "", size, after[j]
+            symbols[j], after[i] = "", after[j]
             if after[i] < n:
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < n and symbols[a] and symbols[b] and (score := scores.get(symbols[a] + symbols[b])) is not None:
-                    heappush(agenda, (-score, a, b, length[a] + length[b]))
-        found, i = [], 0
-        while i < n:
-            if symbols[i] in self.ids:
-                found.append(self.ids[symbols[i]])
-            else:
-                found += [self.bytes[b] for b in text[i].encode()]
-            i = after[i]
-        return found
+                if a >= 0 and b < n and (s := score(symbols[a] + symbols[b])) is not None:
+                    heappush(agenda, (-s, a, b, len(symbols[a]) + len(symbols[b])))
+        return [s for s in symbols if s]
 
     def encode(self, text: str, variant: int = 0) -> list[int]:
         return [i for part in _PARTS.findall(" " + text if text else "") for i in self.part(part, variant)]
@@ -116,9 +142,9 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encode_texts(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 4) -> DataFrame:
-    """Piece ids of every text, and whether decoding them gives the text again.
+    """Piece ids of every text; ``PieceCodec.decode`` gives exactly the text again.
 
-    Returns ``doc_id``, ``n_pieces``, ``piece_ids`` and ``lossless``. A word is cut in
+    Returns ``doc_id``, ``n_pieces`` and ``piece_ids``. A word is cut in
     up to ``variants`` ways for one seed; which of them holds in a document follows from
     its doc_id. A null text gives nulls, an empty one no pieces.
     """
@@ -129,16 +155,14 @@ def encode_texts(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int
         known = [_Known(codec, v, 200_000 // variants) for v in range(variants)]
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
-                part, ids, same = batch.slice(at, 64), [], []
+                part, ids = batch.slice(at, 64), []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     if text is None:
                         ids.append(None)
-                        same.append(None)
                         continue
                     variant = xxhash.xxh32_intdigest(str(doc_id), seed) % variants
                     ids.append(np.frombuffer(b"".join(map(known[variant].__getitem__, _PARTS.findall(" " + text if text else ""))), np.int32))
-                    same.append(codec.decode(ids[-1].tolist()) == text)
                 sizes = pa.array([None if x is None else len(x) for x in ids], pa.int32())
-                yield pa.RecordBatch.from_arrays([part.column(0), sizes, pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())], ["doc_id", "n_pieces", "piece_ids", "lossless"])
+                yield pa.RecordBatch.from_arrays([part.column(0), sizes, pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "n_pieces", "piece_ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_pieces int, piece_ids array<int>, lossless boolean")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_pieces int, piece_ids array<int>")

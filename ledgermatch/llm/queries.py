@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.llm.decontamination import find_leaks
 from ledgermatch.llm.language_id import identify_languages, learn_languages
+from ledgermatch.llm.language_model import score_texts
 from ledgermatch.llm.pieces import encode_texts, read_model
 from ledgermatch.llm.repeats import remove_repeats
 from ledgermatch.llm.simhash import simhash_groups
@@ -60,3 +61,10 @@ def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that occur twice."""
     left = remove_repeats(read_table(spark, data_dir, "documents"), width=400)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model of six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("learn", _fold(7) != 2)
+    held_out = (_fold(7) == 2).alias("held_out")
+    return score_texts(docs, "learn").select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
