@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgermatch.llm.decontamination import find_leaks
 from ledgermatch.llm.language_id import identify_languages, learn_languages
 from ledgermatch.llm.language_model import score_texts
+from ledgermatch.llm.lattice import lattice_groups
 from ledgermatch.llm.pieces import encode_texts, read_model
 from ledgermatch.llm.repeats import remove_repeats
 from ledgermatch.llm.simhash import simhash_groups
@@ -68,3 +69,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("learn", _fold(7) != 2)
     held_out = (_fold(7) == 2).alias("held_out")
     return score_texts(docs, "learn").select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of nearly parallel embeddings, whatever their labels."""
+    return lattice_groups(read_table(spark, data_dir, "embeddings"), cosine=0.95)
