@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from ledgermatch.schemas import BANK_ZONE, NULL_TOKENS
 
 # Optional minus, digits, optionally a comma and more digits. No thousands separator,
-# no dot, no spaces, no unit.
-DECIMAL_COMMA_PATTERN = r"^-?[0-9]+(,[0-9]+)?$"
+# no dot, no spaces, no unit. \z, unlike $, does not allow a line end at the end.
+DECIMAL_COMMA_PATTERN = r"^-?[0-9]+(,[0-9]+)?\z"
 # Day and month of one or two digits, four-digit year, '/' between.
-DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-DIGITS_PATTERN = r"^[0-9]+$"
+DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -10,7 +10,6 @@ any sort.
 
 from __future__ import annotations
 
-import math
 import random
 from collections.abc import Sequence
 from decimal import Decimal
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions import fill_ref
 from ledgermatch.operators.alerts import is_critical
-from ledgermatch.operators.match import decimal_literal
+from ledgermatch.operators.match import decimal_literal, value_gap
 from ledgermatch.schemas import (
     MATCH_KEY,
     MATCHED,
@@ -160,7 +159,7 @@ def date_shift_pairs(
     j = b.join(e, ["product", "counterparty", "direction", "exchange_date"])
     j = j.where(
         (F.abs(F.col("bank_quantity") - F.col("exchange_quantity")) <= decimal_literal(qty_tolerance))
-        & (F.abs(F.col("bank_value") - F.col("exchange_value")) <= decimal_literal(value_tolerance))
+        & (F.abs(value_gap("bank_value", "exchange_value")) <= decimal_literal(value_tolerance))
     )
     return j.select(
         "product",
@@ -185,7 +184,7 @@ def null_counterparty_pairs(
     e = nulls.where(F.col("recon_status") == MISSING_IN_BANK).select(*keys, "exchange_quantity", "exchange_value")
     j = b.join(e, keys)
     would_match = (F.abs(F.col("bank_quantity") - F.col("exchange_quantity")) <= decimal_literal(qty_tolerance)) & (
-        F.abs(F.col("bank_value") - F.col("exchange_value")) <= decimal_literal(value_tolerance)
+        F.abs(value_gap("bank_value", "exchange_value")) <= decimal_literal(value_tolerance)
     )
     return j.select(
         *keys, "bank_quantity", "exchange_quantity", "bank_value", "exchange_value", would_match.alias("would_match")
@@ -202,13 +201,19 @@ def price_break_detail(report: DataFrame) -> DataFrame:
         F.col("exchange_quantity") != 0,
         F.col("exchange_value").cast("double") / F.col("exchange_quantity").cast("double"),
     )
+    # The difference of two averages would lose the digits that they share.
+    quantity_part = exch_avg * F.col("quantity_diff").cast("double")
+    gap = F.when(
+        F.col("bank_quantity") != 0,
+        (F.col("value_diff").cast("double") - quantity_part) / F.col("bank_quantity").cast("double"),
+    )
     return vm.select(
         *MATCH_KEY,
         "bank_quantity",
         "value_diff",
         bank_avg.alias("bank_avg_price"),
         exch_avg.alias("exchange_avg_price"),
-        (bank_avg - exch_avg).alias("price_gap"),
+        gap.alias("price_gap"),
     )
 
 
@@ -248,35 +253,14 @@ def audit_sample(report: DataFrame, k: int = 25, seed: int | None = None) -> Dat
     """A uniform random sample without replacement of ``min(k, n)`` report rows per
     status, ``n`` being the rows with that status.
 
-    Each row gets a uniform key from a seeded hash of its group key; the sample is
-    the ``k`` smallest keys per status. To keep every sort small, rows are first
-    filtered by a per-status cut-off chosen so that about ``k + 5*sqrt(k) + 10``
-    rows pass; a status left with fewer than ``min(k, n)`` candidates (probability
-    well under one in a million) is drawn again with no cut-off, so the count is
-    always exact.
+    Each row gets a uniform key from a seeded hash of its group key; the sample is the
+    ``k`` smallest keys per status. Spark keeps ``k`` rows per status and task before it
+    shuffles them.
     """
     seed = random.randrange(1 << 31) if seed is None else seed
-    key_cols = MATCH_KEY + ["recon_status"]
-    keyed = report.withColumn("_u", _uniform(key_cols, seed))
-    counts = report.groupBy("recon_status").agg(F.count(F.lit(1)).alias("_n"))
-    target = k + 5 * math.sqrt(k) + 10
-    # One row per status: at most five rows, so the broadcast is bounded.
-    cut = counts.select("recon_status", "_n", F.least(F.lit(1.0), F.lit(target) / F.col("_n")).alias("_p"))
-    candidates = keyed.join(F.broadcast(cut), "recon_status").where(F.col("_u") < F.col("_p"))
-    short = (
-        candidates.groupBy("recon_status", "_n")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .where(F.col("_c") < F.least(F.lit(k), F.col("_n")))
-        .select("recon_status")
-        .collect()
-    )
-    if short:
-        redo = [r["recon_status"] for r in short]
-        candidates = candidates.where(~F.col("recon_status").isin(*redo)).unionByName(
-            keyed.join(F.broadcast(cut), "recon_status").where(F.col("recon_status").isin(*redo))
-        )
     w = Window.partitionBy("recon_status").orderBy("_u", *MATCH_KEY)
-    picked = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    keyed = report.withColumn("_u", _uniform(MATCH_KEY + ["recon_status"], seed))
+    picked = keyed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     return picked.select(
         *MATCH_KEY,
         "bank_quantity",

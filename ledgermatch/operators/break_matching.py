@@ -19,10 +19,12 @@ Rounds work on the checkpointed candidate edges, so lineage stays short.
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.operators.match import value_gap
 from ledgermatch.schemas import MISSING_IN_BANK, MISSING_IN_EXCHANGE
 
 
@@ -53,7 +55,7 @@ def candidate_edges(
         "exch_refs",
     )
     e = bank.join(exch, [*side, "exchange_date"])
-    value_diff = F.col("bank_value") - F.col("exchange_value")
+    value_diff = value_gap("bank_value", "exchange_value")
     limit = F.greatest(
         F.lit(value_tolerance).cast("decimal(38,8)"),
         F.lit(rel_value_tolerance).cast("decimal(10,6)") * F.greatest(F.abs("bank_value"), F.abs("exchange_value")),
@@ -75,7 +77,7 @@ def candidate_edges(
     )
 
 
-def match_breaks(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def match_breaks(edges: DataFrame) -> DataFrame:
     """Mutual-best matching over candidate ``edges``, round by round; returns the
     matched edges with their ``round``."""
     score = F.struct(
@@ -86,7 +88,7 @@ def match_breaks(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
     remaining = edges.withColumn("_score", score).checkpoint()
     matched = None
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         best_b = remaining.groupBy("bank_refs").agg(F.min("_score").alias("_bb"))
         best_e = remaining.groupBy("exch_refs").agg(F.min("_score").alias("_be"))
         pairs = (

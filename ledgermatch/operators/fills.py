@@ -36,7 +36,8 @@ def fill_total_value(price: Column, quantity: Column) -> Column:
     """Price times quantity, both exactly as written, rounded half away from zero to
     4 decimals; NULL when either is missing or the result does not fit."""
     product = exact_decimal_comma(price) * exact_decimal_comma(quantity)
-    return F.round(product, 4).try_cast(MONEY)
+    both = parse_decimal_comma(price).isNotNull() & parse_decimal_comma(quantity).isNotNull()
+    return F.when(both, F.round(product, 4).try_cast(MONEY))
 
 
 def parse_fill_lines(raw: DataFrame, zone: str = BANK_ZONE) -> DataFrame:
@@ -66,7 +67,8 @@ def parse_fill_lines(raw: DataFrame, zone: str = BANK_ZONE) -> DataFrame:
         exact_decimal_comma("t_price").alias("_exact_price"),
         exact_decimal_comma("t_quantity").alias("_exact_quantity"),
     )
-    total = F.round(F.col("_exact_price") * F.col("_exact_quantity"), 4).try_cast(MONEY)
+    both = F.col("p_price").isNotNull() & F.col("p_quantity").isNotNull()
+    total = F.when(both, F.round(F.col("_exact_price") * F.col("_exact_quantity"), 4).try_cast(MONEY))
     derived = typed.select(
         "*",
         local_midnight_to_utc("p_trade_date_aest", zone).alias("p_trade_date_utc"),

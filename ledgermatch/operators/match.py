@@ -39,6 +39,13 @@ def decimal_literal(value: Decimal | str | float, scale: int = 8) -> Column:
     return F.lit(value).cast(f"decimal({min(38, digits + scale)},{scale})")
 
 
+def value_gap(bank_value: Column | str, exchange_value: Column | str) -> Column:
+    """Bank value minus exchange value with all decimals; subtracting the two sums as
+    they are would round the result."""
+    bank, exchange = (F.col(v) if isinstance(v, str) else v for v in (bank_value, exchange_value))
+    return bank.cast(VALUE_OPERAND) - exchange.cast(VALUE_OPERAND)
+
+
 def recon_status(
     has_bank: Column,
     has_exchange: Column,
@@ -83,7 +90,7 @@ def reconcile_totals(
     bank_value = F.coalesce(F.col("bank_value").cast(VALUE_SUM), zero_value)
     exchange_value = F.coalesce(F.col("exch_value").cast(VALUE_SUM), zero_value)
     quantity_diff = bank_quantity - exchange_quantity
-    value_diff = bank_value.cast(VALUE_OPERAND) - exchange_value.cast(VALUE_OPERAND)
+    value_diff = value_gap(bank_value, exchange_value)
     cols = [
         *MATCH_KEY,
         bank_quantity.alias("bank_quantity"),

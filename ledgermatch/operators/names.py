@@ -63,7 +63,7 @@ def counterparty_aliases(names: DataFrame, drop_legal_forms: bool = True) -> Dat
     spelling = F.upper(F.trim(F.regexp_replace("name", r"\s+", " ")))
     per_spelling = keyed.groupBy("name_key", spelling.alias("spelling")).agg(F.sum("uses").alias("uses"))
     resolved = per_spelling.groupBy("name_key").agg(
-        F.max_by("spelling", F.struct(F.col("uses"), F.lit(0) - F.length("spelling"))).alias("resolved_name"),
+        F.max_by("spelling", F.struct(F.col("uses"), F.lit(0) - F.length("spelling"), F.col("spelling"))).alias("resolved_name"),
         F.sum("uses").alias("key_uses"),
     )
     return keyed.join(resolved, "name_key").select("name", "name_key", "resolved_name", "uses", "key_uses")

@@ -215,12 +215,3 @@ def run_audit(parsed: DataFrame, ledger: DataFrame | None) -> DataFrame:
         F.coalesce("inserted_keys", zero).alias("inserted_keys"),
         F.coalesce("updated_keys", zero).alias("updated_keys"),
     )
-
-
-def fill_versions_keys(ledger: DataFrame | None, valid: DataFrame) -> DataFrame:
-    """Keys, ordering and source file of every version (stored rows have no file)."""
-    lines = valid.select(*FILL_KEY, _order(False).alias("ord"), "file_name")
-    if ledger is None:
-        return lines
-    stored = ledger.select(*FILL_KEY, _order(True).alias("ord"), F.lit(None).cast("string").alias("file_name"))
-    return stored.unionByName(lines)

@@ -76,8 +76,6 @@ class AlertRun:
     summary: DataFrame
     summary_lines: DataFrame
     headline: DataFrame
-    summary_text: DataFrame
-    alert_text: DataFrame
     folder: str
 
 
@@ -103,8 +101,6 @@ def run_alerts(
         "summary": summary,
         "summary_lines": A.summary_rows(summary),
         "headline": A.alert_digest(summary, as_of),
-        "summary_text": A.summary_display(A.summary_rows(summary)),
-        "alert_text": A.alert_lines(feed),
     }
     spark = report.sparkSession
     read = {}

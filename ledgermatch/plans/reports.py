@@ -17,14 +17,14 @@ from ledgermatch.sources.tables import shared_dir
 
 
 def register_views(spark: SparkSession, data_dir: str, exchange_tz: str = "UTC") -> None:
-    """Register ``fill_ledger``, ``exchange_ledger`` and ``reconciliation_report`` as
+    """Register ``fill_ledger``, ``exchange_ledger`` and ``ledger_break_report`` as
     temporary views, so the report can be queried with ``spark.sql``. The report
     view is lazy: every query recomputes it from the current ledgers."""
     fills, trades = fill_ledger(spark, data_dir), exchange_ledger(spark, data_dir)
     fills.createOrReplaceTempView("fill_ledger")
     trades.createOrReplaceTempView("exchange_ledger")
     reconcile(fills, trades, exchange_tz=exchange_tz).select(*REPORT_COLUMNS).createOrReplaceTempView(
-        "reconciliation_report"
+        "ledger_break_report"
     )
 
 

@@ -166,7 +166,7 @@ SUMMARY_METRICS = [
 RISK_REVENUE_LEAKAGE = "Revenue leakage - trade exists but no bank record."
 RISK_OVERPAYMENT = "Overpayment - bank record exists without matching trade."
 RISK_GAP_PREFIX = "Financial gap of "
-DIGEST_PREFIX = "Reconciliation Alert: "
+DIGEST_PREFIX = "Break Alert: "
 
 REPORT = T.StructType(
     [

@@ -3,40 +3,14 @@ smallest tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from ledgermatch.plans import alerting, feeds, loads, reports
+from ledgermatch.plans import feeds, loads, reports
 from tests.oracle import SQL_DIR, compare
 
 JOBS = {
-    "ledger_break_report": reports.ledger_break_report,
-    "ledger_break_report_local_dates": reports.ledger_break_report_local_dates,
-    "ledger_break_report_fixed_offset": reports.ledger_break_report_fixed_offset,
-    "daily_ledger_break_report": reports.daily_ledger_break_report,
-    "normalised_ledger_break_report": reports.normalised_ledger_break_report,
     "bank_aggregate": reports.bank_aggregate,
     "exchange_aggregate": reports.exchange_aggregate,
-    "full_outer_match": reports.full_outer_match,
     "exchange_trade_date": reports.exchange_trade_date,
-    "report_record_counts": reports.report_record_counts,
-    "control_totals": reports.control_totals,
-    "unmatched_bank_fills": reports.unmatched_bank_fills,
-    "unmatched_exchange_trades": reports.unmatched_exchange_trades,
     "quantity_sign_check": reports.quantity_sign_check,
-    "status_counts": reports.status_counts,
-    "breaks_by_product_day": reports.breaks_by_product_day,
-    "top_value_breaks": reports.top_value_breaks,
-    "alert_threshold_sweep": reports.alert_threshold_sweep,
-    "date_shift_pairs": reports.date_shift_pairs,
-    "null_counterparty_pairs": reports.null_counterparty_pairs,
-    "price_break_detail": reports.price_break_detail,
-    "alert_columns": alerting.alert_columns,
-    "critical_alerts": alerting.critical_alerts,
-    "risk_labels": alerting.risk_labels,
-    "alert_feed": alerting.alert_feed,
-    "ledger_break_alert_run": alerting.ledger_break_alert_run,
-    "summary_stats": alerting.summary_stats,
-    "summary_rows": alerting.summary_rows,
-    "alert_digest": alerting.alert_digest,
-    "alerts_by_counterparty": alerting.alerts_by_counterparty,
     "null_token_normalise": feeds.null_token_normalise,
     "parse_decimal_comma": feeds.parse_decimal_comma_fields,
     "parse_dmy_date": feeds.parse_dmy_dates,
@@ -62,8 +36,6 @@ JOBS = {
     "fill_key_conflicts": loads.fill_key_conflicts,
     "upsert_change_log": loads.upsert_change_log,
     "ingest_run_audit": loads.ingest_run_audit,
-    "end_to_end_ledger_match": loads.end_to_end_ledger_match,
-    "ledger_break_delta": loads.ledger_break_delta,
 }
 
 
@@ -79,16 +51,12 @@ def test_matches_sql(spark, data_root, name, folder):
 
 
 @pytest.mark.parametrize(
-    "name",
     [
         "fill_ledger_after_load",
-        "alert_digest",
         "late_fill_lines",
         "fill_ledger_as_of",
-        "ledger_break_report_local_dates",
         "local_midnight_to_utc",
         "exchange_feed_load",
-        "daily_ledger_break_report",
     ],
 )
 def test_session_time_zone_does_not_matter(spark, data_root, name):

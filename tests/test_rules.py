@@ -272,31 +272,34 @@ def test_fail_mode_refuses_the_whole_batch(spark, tmp_path):
     assert sorted(r["trade_number"] for r in load.ledger.collect()) == ["T0", "T1"]
 
 
-def test_display_lines_pad_without_cutting(spark):
-    summary = spark.createDataFrame(
-        [(13, 8, 0, 2, 3, 5, D("54.84"))],
-        "total_contracts long, matched long, discrepancies long, missing_trades long, missing_invoices long, "
-        "critical_alerts long, total_discrepancy_amount decimal(38,8)",
-    )
-    lines = [r["line"] for r in A.summary_display(A.summary_rows(summary)).orderBy("position").collect()]
-    assert lines[0] == "Total Contracts          : 13"
-    assert lines[6] == "Total Discrepancy Amount : 54.84"
-    feed = spark.createDataFrame(
-        [("T1-1", "GAS", "ACME", "MATCHED", "$1,234,567,890,123.45", "$0.00", "$-7.32", None)],
-        "contract string, product string, counterparty string, status string, trade_total string, "
-        "invoice_total string, amount_diff string, risk_label string",
-    )
-    row = A.alert_lines(feed).first()
-    assert row["heading"] == "T1-1 | ACME"
-    assert row["amounts"] == "Trade: $1,234,567,890,123.45 Invoice: $0.00           Diff: $-7.32"
+def test_numbers_and_totals_at_the_edges(spark):
+    from ledgermatch.functions import parse_decimal_comma, parse_fill_sequence
+    from ledgermatch.operators.fills import fill_total_value
+
+    texts = spark.createDataFrame([("12\r",), ("1,76\n",), ("3\n",), ("7",)], "x string")
+    got = texts.select(parse_decimal_comma("x"), parse_fill_sequence("x")).collect()
+    assert [tuple(r) for r in got] == [(None, None)] * 3 + [(D("7"), 7)]
+    # The quantity is too large once rounded, so there is no total.
+    row = spark.createDataFrame([("0,0001", "99999999999,99999")], "p string, q string")
+    assert row.select(fill_total_value(F.col("p"), F.col("q"))).first()[0] is None
+
+
+def test_value_gap_keeps_all_decimals(spark):
+    from ledgermatch.operators.analysis import null_counterparty_pairs
+
+    fills = fill_ledger_rows(spark, [("T1", 1, "TIN", "BUY", "1", "5", None, "2025-02-03")])
+    trades = exchange_rows(spark, [("x1", "TIN", "BUY", "1", "5", None, "2025-02-03 01:00:00")])
+    report = reconcile(fills, trades)
+    near = report.withColumn("bank_value", F.when(F.col("bank_value") > 0, F.lit(D("5.01000004")).cast("decimal(38,8)")).otherwise(F.col("bank_value")))
+    assert [r["would_match"] for r in null_counterparty_pairs(near).collect()] == [False]
 
 
 def test_report_view_answers_sql(spark, data_root):
     from ledgermatch.plans.reports import register_views
 
     register_views(spark, f"{data_root}/sf0.001")
-    n = spark.sql("select count(*) from reconciliation_report").first()[0]
-    m = spark.sql("select count(*) from reconciliation_report where recon_status = 'MATCHED'").first()[0]
+    n = spark.sql("select count(*) from ledger_break_report").first()[0]
+    m = spark.sql("select count(*) from ledger_break_report where recon_status = 'MATCHED'").first()[0]
     assert n > m > 0
 
 

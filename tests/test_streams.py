@@ -12,7 +12,12 @@ from ledgermatch.plans.loads import ingest_fill_files, load_fill_lines
 from ledgermatch.schemas import EXCHANGE_TRADES, FILL_CSV_FIELDS, REPORT_COLUMNS
 from ledgermatch.sources.fill_csv import read_fill_csv
 from ledgermatch.streaming.exchange import apply_message_batch, run_exchange_stream
-from ledgermatch.sources.ledger_store import exchange_store, fill_store
+from ledgermatch.sources.ledger_store import (
+    append_exchange_messages,
+    compact_exchange_store,
+    exchange_store,
+    fill_store,
+)
 from ledgermatch.streaming.fills import run_fill_stream, stream_outputs
 from ledgermatch.streaming.report import run_report_refresh
 from tests.helpers import empty_exchange_ledger, empty_fill_ledger, exchange_rows, fill_ledger_rows, write_csv
@@ -129,6 +134,51 @@ def test_exchange_stream_restart_and_replay(spark, tmp_path):
     assert (store.version(), sorted(map(tuple, store.read().collect()))) == before
 
 
+def test_loads_and_compactions_between_batches_lose_nothing(spark, tmp_path):
+    landing, state = str(tmp_path / "msgs"), str(tmp_path / "state")
+    os.makedirs(landing)
+    _message_files(spark, landing, MSGS[:1])
+    run_exchange_stream(spark, landing, empty_exchange_ledger(spark), state, AS_OF)
+    by_hand = exchange_rows(spark, [("h1", "GAS", "BUY", "2", "2", "ACME", "2025-01-14 06:00:00")], start_seq=800)
+    append_exchange_messages(by_hand, f"{state}/exchange_ledger", AS_OF)
+    assert compact_exchange_store(spark, f"{state}/exchange_ledger", min_slices=1)
+    _message_files(spark, landing, MSGS[1:], start=1)
+    streamed = run_exchange_stream(spark, landing, empty_exchange_ledger(spark), state, AS_OF)
+    assert sorted(r["unique_id"] for r in streamed.collect()) == ["h1", "x1", "x2", "x3", "x4"]
+    os.rename(f"{state}/_checkpoint", f"{state}/_elsewhere")
+    with pytest.raises(RuntimeError, match="was fed by a stream"):
+        run_exchange_stream(spark, landing, empty_exchange_ledger(spark), state, AS_OF)
+
+
+def test_fill_load_between_batches_loses_nothing(spark, tmp_path):
+    files, landing, state = _files(), str(tmp_path / "landing"), str(tmp_path / "state")
+    write_csv(landing, *files[0])
+    run_fill_stream(spark, landing, empty_fill_ledger(spark), state, AS_OF)
+    write_csv(str(tmp_path / "hand"), "hand.csv", [_row("H1", 1, "5", "1,76")], DAY)
+    ingest_fill_files(spark, str(tmp_path / "hand"), f"{state}/fill_ledger", str(tmp_path / "out"), AS_OF)
+    for file in files[1:]:
+        write_csv(landing, *file)
+    got = {r["trade_number"] for r in run_fill_stream(spark, landing, empty_fill_ledger(spark), state, AS_OF).collect()}
+    assert got == {r["trade_number"] for r in _one_shot(spark, files).collect()} | {"H1"}
+
+
+def test_report_follows_changes_between_batches(spark, tmp_path):
+    fl, ml, state = str(tmp_path / "fills"), str(tmp_path / "msgs"), str(tmp_path / "state")
+    os.makedirs(ml)
+    files = _files(2)
+    write_csv(fl, *files[0])
+    _message_files(spark, ml, MSGS[:1])
+    run_report_refresh(spark, fl, ml, empty_fill_ledger(spark), empty_exchange_ledger(spark), state, AS_OF)
+    by_hand = exchange_rows(spark, [("h1", "TIN", "BUY", "2", "2", "ACME", "2025-01-14 06:00:00")], start_seq=800)
+    append_exchange_messages(by_hand, f"{state}/exchange_ledger", AS_OF)
+    write_csv(fl, *files[1])
+    _message_files(spark, ml, MSGS[1:], start=1)
+    got = run_report_refresh(spark, fl, ml, empty_fill_ledger(spark), empty_exchange_ledger(spark), state, AS_OF)
+    want = reconcile(got.fill_ledger, got.exchange_ledger).select(*REPORT_COLUMNS)
+    assert got.exchange_ledger.count() == 5
+    assert sorted(map(tuple, got.report.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
 def test_report_refresh_equals_batch_report(spark, tmp_path):
     stored_fills = fill_ledger_rows(
         spark,
