@@ -152,7 +152,7 @@ def encode_texts(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int
 
     def run(batches):
         codec = PieceCodec(shared.value, dropout, seed)
-        known = [_Known(codec, v, 200_000 // variants) for v in range(variants)]
+        known = [_Known(codec, v, 120_000 // variants) for v in range(variants)]
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part, ids = batch.slice(at, 64), []

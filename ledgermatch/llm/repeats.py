@@ -78,7 +78,8 @@ def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, hot: int =
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``kept``, the bytes left, which may cut through a character. Texts are UTF-8, a null
     one is empty, and strings never cross documents. All copies go, the first one too.
-    Repeated rows are separate documents. The columns named in ``carried`` follow.
+    Repeated rows are separate documents. The columns named in ``carried`` follow; none
+    of them may be called ``block``.
     """
     blocks, total = text_blocks(docs, *carried)
     bits = bits_for(total / 100 / 200_000)
