@@ -8,6 +8,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgermatch.llm.decontamination import leaks_in
 from ledgermatch.llm.language_id import UNDECIDED, language_of, learn_languages
@@ -32,7 +33,7 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _whole_characters(kept: pa.Array) -> pa.Array:
     return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
 
