@@ -5,6 +5,7 @@ from ledgermatch.functions.keys import clean_key, exchange_trade_date, timestamp
 from ledgermatch.functions.money import money_text, plural_issues
 from ledgermatch.functions.parsing import (
     exact_decimal_comma,
+    exact_product,
     fill_ref,
     is_decimal_comma,
     local_midnight_to_utc,
@@ -17,6 +18,7 @@ from ledgermatch.functions.parsing import (
 __all__ = [
     "clean_key",
     "exact_decimal_comma",
+    "exact_product",
     "exchange_trade_date",
     "fill_ref",
     "is_decimal_comma",

@@ -8,11 +8,12 @@ line never aborts a load; validation decides what to do with the NULLs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgermatch.schemas import BANK_ZONE, NULL_TOKENS
+from ledgermatch.schemas import BANK_ZONE, MONEY, NULL_TOKENS
 
 # Optional minus, digits, optionally a comma and more digits. No thousands separator,
 # no dot, no spaces, no unit. \z, unlike $, does not allow a line end at the end.
@@ -51,8 +52,28 @@ def parse_decimal_comma(c: Column | str, precision: int = 15, scale: int = 4) ->
 
 
 def exact_decimal_comma(c: Column | str) -> Column:
-    """The number as written, kept to 10 decimals, for products computed before rounding."""
-    return parse_decimal_comma(c, 21, 10)
+    """The number as written, kept to 18 decimals, for :func:`exact_product`."""
+    return parse_decimal_comma(c, 29, 18)
+
+
+def exact_product(a: Column, b: Column) -> Column:
+    """The product of two :func:`exact_decimal_comma` numbers, rounded once, half away
+    from zero, to 4 decimals; NULL when it does not fit ``decimal(15,4)``.
+
+    Numbers of up to 7 decimals multiply exactly in 38 digits. For longer ones the whole
+    and fractional parts are multiplied apart, and what lies below the fourth decimal is
+    added up at 36 decimals before it is rounded.
+    """
+    short_a, short_b = a.try_cast("decimal(18,7)"), b.try_cast("decimal(18,7)")
+    frac_a, frac_b = [(F.abs(x) % F.lit(1)).cast("decimal(18,18)") for x in (a, b)]
+    whole_a, whole_b = [F.floor(F.abs(x)).cast("decimal(11,0)") for x in (a, b)]
+    upper = (whole_a * whole_b).try_cast("decimal(30,18)") + whole_a * frac_b + whole_b * frac_a
+    below = upper % F.lit(Decimal("0.0001"))
+    rest = F.round(below.cast("decimal(37,36)") + (frac_a * frac_b).cast("decimal(37,36)"), 4)
+    size = (upper - below).try_cast("decimal(20,4)") + rest
+    long_product = F.when((a < 0) != (b < 0), -size).otherwise(size)
+    is_short = (short_a == a) & (short_b == b)
+    return F.when(is_short, F.round(short_a * short_b, 4).try_cast(MONEY)).otherwise(long_product.try_cast(MONEY))
 
 
 def parse_dmy_date(c: Column | str) -> Column:

@@ -1,17 +1,15 @@
 """Allocate bank fills to exchange trades within each match group.
 
 Within a group (product, counterparty, day, direction) both sides are laid end to
-end in a fixed order - fills by fill reference, trades by trade time and id - so
-fill ``i`` covers quantity ``[B(i-1), B(i))`` and trade ``j`` covers
-``[E(j-1), E(j))`` on the group's cumulative quantity axis. A fill and a trade
-share exactly the overlap of their intervals: first in, first out, splitting a
-fill or a trade where a boundary falls inside it.
-
-Every overlapping pair has one interval starting inside the other, so the pairs
-come from as-of lookups - each fill start finds the trade covering it, each trade
-start the fill covering it - done in one ordered scan that carries the latest
-interval of each side forward. No group is paired all-against-all, and a group
-holding a third of the rows is spread over many tasks (see :mod:`.ordered`).
+end in a fixed order - fills by trade and fill number, trades by time and id - so
+each fill and each trade covers an interval of the group's cumulative quantity. A
+fill and a trade share exactly the overlap of their intervals: first in, first out,
+splitting a fill or a trade where a boundary falls inside it.
+
+Of two overlapping intervals one starts inside the other, so one ordered scan over
+the starts, carrying the latest interval of each side, finds every pair. No group is
+paired all-against-all, and a group holding a third of the rows is spread over many
+tasks (see :mod:`.ordered`).
 
 Quantities that find no partner - the excess of the larger side, fills or trades
 in groups without a counterparty (such groups never pair) and non-positive bank
@@ -20,6 +18,9 @@ quantities - are reported as unallocated rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,129 +29,94 @@ from ledgermatch.operators.ordered import scan_in_order
 from ledgermatch.schemas import MATCH_KEY
 
 QTY = "decimal(38,4)"
+ORDER = ["at", "id", "part", "qty"]
 
 
-def _intervals(sides: DataFrame) -> DataFrame:
-    """Both sides' cumulative intervals in one ordered scan keyed by group and side."""
-    run = scan_in_order(sides, [*MATCH_KEY, "side"], ["_o"], value="qty", total_name="end")
-    return run.withColumn("start", (F.col("end") - F.col("qty")).cast(QTY)).withColumn("end", F.col("end").cast(QTY))
-
-
-def _overlaps(intervals: DataFrame) -> DataFrame:
-    """Pairs of overlapping bank and exchange intervals.
-
-    One scan over every interval start of a group, exchange starts first at equal
-    positions, carries the latest interval of each side. A bank start then sees
-    the trade covering it (one starting at the same point included); an exchange
-    start sees the fill it falls strictly inside. Every overlapping pair is found
-    exactly once: by whichever interval starts later, or by the bank start when
-    both start together."""
-    events = intervals.select(
-        *MATCH_KEY,
-        F.col("start").alias("pos"),
-        F.when(F.col("side") == "E", 0).otherwise(1).alias("_tie"),
-        F.col("ref"),
-        F.col("side"),
-        F.when(F.col("side") == "B", F.col("packed")).alias("_bank"),
-        F.when(F.col("side") == "E", F.col("packed")).alias("_exch"),
-    )
-    scanned = scan_in_order(events, MATCH_KEY, ["pos", "_tie", "ref"], carry=["_bank", "_exch"])
-    iv = "ref string, s string, e string"
-    other = F.when(F.col("side") == "B", F.from_json("last__exch", iv)).otherwise(F.from_json("last__bank", iv))
-    hits = scanned.select(*MATCH_KEY, "side", "ref", "pos", other.alias("o")).where(
-        F.col("o").isNotNull() & (F.col("pos") < F.col("o.e").cast(QTY))
-    )
-    return hits.select(
-        *MATCH_KEY,
-        F.when(F.col("side") == "B", F.col("ref")).otherwise(F.col("o.ref")).alias("fill_ref"),
-        F.when(F.col("side") == "E", F.col("ref")).otherwise(F.col("o.ref")).alias("unique_id"),
-    )
-
-
-def allocate_fills(fills: DataFrame, trades: DataFrame, exchange_tz: str = "UTC") -> DataFrame:
-    """Allocation rows: ``fill_ref``, ``unique_id`` and ``allocated_quantity`` per
-    matched piece, plus unallocated remainders of either side (the other id NULL),
-    with the group keys and ``allocation`` = ``MATCHED``, ``BANK ONLY`` or
-    ``EXCHANGE ONLY``."""
-    bank_all = fills.select(
+def _entries(fills: DataFrame, trades: DataFrame, exchange_tz: str) -> DataFrame:
+    """Fills (side B) and trades (side E) alike: group, reference, order and quantity.
+    ``laid`` is the quantity that takes part in the allocation."""
+    bank = fills.select(
         "product",
         "counterparty",
         F.col("trade_date_aest").alias("trade_date"),
         "direction",
-        fill_ref("trade_number", "fill_sequence").alias("fill_ref"),
+        F.lit("B").alias("side"),
+        fill_ref("trade_number", "fill_sequence").alias("ref"),
+        F.lit(None).cast("timestamp_ntz").alias("at"),
+        F.col("trade_number").alias("id"),
+        F.col("fill_sequence").alias("part"),
         F.col("quantity").cast(QTY).alias("qty"),
     )
-    exch_all = trades.select(
+    exchange = trades.select(
         "product",
         "counterparty",
         exchange_trade_date("trade_date_utc", exchange_tz).alias("trade_date"),
         "direction",
-        "unique_id",
-        "trade_date_utc",
+        F.lit("E").alias("side"),
+        F.col("unique_id").alias("ref"),
+        F.col("trade_date_utc").alias("at"),
+        F.col("unique_id").alias("id"),
+        F.lit(0).alias("part"),
         F.abs("quantity").cast(QTY).alias("qty"),
     )
-    keyed = F.lit(True)
-    for k in MATCH_KEY:
-        keyed = keyed & F.col(k).isNotNull()
-    # Only groups present on both sides can allocate anything.
-    both = bank_all.where(keyed).select(*MATCH_KEY).distinct().join(exch_all.where(keyed).select(*MATCH_KEY).distinct(), MATCH_KEY)
-    bank = bank_all.where(keyed & (F.col("qty") > 0)).join(both, MATCH_KEY, "left_semi")
-    exch = exch_all.where(keyed & (F.col("qty") > 0)).join(both, MATCH_KEY, "left_semi")
-
-    sides = bank.select(*MATCH_KEY, F.lit("B").alias("side"), F.col("fill_ref").alias("ref"), F.col("fill_ref").alias("_o"), "qty").unionByName(
-        exch.select(
-            *MATCH_KEY,
-            F.lit("E").alias("side"),
-            F.col("unique_id").alias("ref"),
-            F.concat_ws("|", F.col("trade_date_utc").cast("string"), "unique_id").alias("_o"),
-            "qty",
-        )
-    )
-    intervals = _intervals(sides).withColumn(
-        "packed",
-        F.to_json(F.struct(F.col("ref"), F.col("start").cast("string").alias("s"), F.col("end").cast("string").alias("e"))),
-    )
-    b_iv = intervals.where(F.col("side") == "B").select(
-        *MATCH_KEY, F.col("ref").alias("fill_ref"), F.col("start").alias("b_start"), F.col("end").alias("b_end")
+    pairs_up = reduce(and_, [F.col(k).isNotNull() for k in MATCH_KEY]) & (F.col("qty") > 0)
+    return bank.unionByName(exchange).withColumn("laid", F.when(pairs_up, F.col("qty")).otherwise(F.lit(0)).cast(QTY))
+
+
+def _shared_quantities(intervals: DataFrame) -> DataFrame:
+    """One row per overlapping fill and trade.
+
+    At equal positions trades come first, so a fill sees a trade that starts with it, and
+    a trade only fills that started before it: each pair is found once, at the later start."""
+    interval = F.struct("ref", "end")
+    starts = intervals.where(F.col("laid") > 0).select(
+        *MATCH_KEY,
+        "start",
+        (F.col("side") == "B").alias("is_fill"),
+        F.when(F.col("side") == "B", interval).alias("fill"),
+        F.when(F.col("side") == "E", interval).alias("trade"),
     )
-    e_iv = intervals.where(F.col("side") == "E").select(
-        *MATCH_KEY, F.col("ref").alias("unique_id"), F.col("start").alias("e_start"), F.col("end").alias("e_end")
+    seen = scan_in_order(starts, MATCH_KEY, ["start", "is_fill"], carry=["fill", "trade"])
+    shared = F.least("last_fill.end", "last_trade.end") - F.col("start")
+    return seen.where(F.col("last_fill").isNotNull() & F.col("last_trade").isNotNull() & (shared > 0)).select(
+        *MATCH_KEY,
+        F.col("last_fill.ref").alias("fill_ref"),
+        F.col("last_trade.ref").alias("unique_id"),
+        shared.cast(QTY).alias("allocated_quantity"),
+        F.lit("MATCHED").alias("allocation"),
     )
-    pairs = (
-        _overlaps(intervals)
-        .join(b_iv, [*MATCH_KEY, "fill_ref"])
-        .join(e_iv, [*MATCH_KEY, "unique_id"])
-        .select(
-            *MATCH_KEY,
-            "fill_ref",
-            "unique_id",
-            (F.least("b_end", "e_end") - F.greatest("b_start", "e_start")).cast(QTY).alias("allocated_quantity"),
-        )
-        .where(F.col("allocated_quantity") > 0)
+
+
+def _left_over(intervals: DataFrame) -> DataFrame:
+    """What of each fill or trade lies beyond the other side's total."""
+    totals = intervals.where(F.col("laid") > 0).groupBy(*MATCH_KEY).agg(
+        F.sum(F.when(F.col("side") == "B", F.col("laid"))).alias("bank_total"),
+        F.sum(F.when(F.col("side") == "E", F.col("laid"))).alias("exchange_total"),
     )
-    matched = pairs.withColumn("allocation", F.lit("MATCHED"))
-    used_b = pairs.groupBy(*MATCH_KEY, "fill_ref").agg(F.sum("allocated_quantity").alias("used"))
-    used_e = pairs.groupBy(*MATCH_KEY, "unique_id").agg(F.sum("allocated_quantity").alias("used"))
-    left_b = (
-        bank_all.join(used_b, [*MATCH_KEY, "fill_ref"], "left")
+    is_fill = F.col("side") == "B"
+    other = F.coalesce(F.when(is_fill, F.col("exchange_total")).otherwise(F.col("bank_total")), F.lit(0))
+    paired = F.greatest(F.least(F.col("end"), other) - F.col("start"), F.lit(0))
+    left = (F.col("qty") - F.when(F.col("laid") > 0, paired).otherwise(F.lit(0))).cast(QTY)
+    return (
+        intervals.join(totals, MATCH_KEY, "left")
+        .where(left != 0)
         .select(
             *MATCH_KEY,
-            "fill_ref",
-            F.lit(None).cast("string").alias("unique_id"),
-            (F.col("qty") - F.coalesce("used", F.lit(0))).cast(QTY).alias("allocated_quantity"),
+            F.when(is_fill, F.col("ref")).alias("fill_ref"),
+            F.when(~is_fill, F.col("ref")).alias("unique_id"),
+            left.alias("allocated_quantity"),
+            F.when(is_fill, F.lit("BANK ONLY")).otherwise(F.lit("EXCHANGE ONLY")).alias("allocation"),
         )
-        .where(F.col("allocated_quantity") != 0)
-        .withColumn("allocation", F.lit("BANK ONLY"))
     )
-    left_e = (
-        exch_all.join(used_e, [*MATCH_KEY, "unique_id"], "left")
-        .select(
-            *MATCH_KEY,
-            F.lit(None).cast("string").alias("fill_ref"),
-            "unique_id",
-            (F.col("qty") - F.coalesce("used", F.lit(0))).cast(QTY).alias("allocated_quantity"),
-        )
-        .where(F.col("allocated_quantity") != 0)
-        .withColumn("allocation", F.lit("EXCHANGE ONLY"))
+
+
+def allocate_fills(fills: DataFrame, trades: DataFrame, exchange_tz: str = "UTC") -> DataFrame:
+    """Allocation rows: ``fill_ref``, ``unique_id`` and ``allocated_quantity`` per
+    matched piece, plus unallocated remainders of either side (the other id NULL),
+    with the group keys and ``allocation`` = ``MATCHED``, ``BANK ONLY`` or
+    ``EXCHANGE ONLY``. The intervals are checkpointed, as three steps read them."""
+    laid_out = scan_in_order(
+        _entries(fills, trades, exchange_tz), [*MATCH_KEY, "side"], ORDER, value="laid", total_name="end"
     )
-    return matched.unionByName(left_b).unionByName(left_e)
+    intervals = laid_out.withColumn("start", (F.col("end") - F.col("laid")).cast(QTY)).checkpoint()
+    return _shared_quantities(intervals).unionByName(_left_over(intervals))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions import (
     exact_decimal_comma,
+    exact_product,
     fill_ref,
     local_midnight_to_utc,
     null_token,
@@ -21,7 +22,7 @@ from ledgermatch.functions import (
     parse_dmy_date,
     parse_fill_sequence,
 )
-from ledgermatch.schemas import BANK_ZONE, FILL_CSV_FIELDS, MONEY
+from ledgermatch.schemas import BANK_ZONE, FILL_CSV_FIELDS
 
 LINE_ID = ["file_name", "line_no"]
 
@@ -35,9 +36,9 @@ def normalise_null_tokens(raw: DataFrame) -> DataFrame:
 def fill_total_value(price: Column, quantity: Column) -> Column:
     """Price times quantity, both exactly as written, rounded half away from zero to
     4 decimals; NULL when either is missing or the result does not fit."""
-    product = exact_decimal_comma(price) * exact_decimal_comma(quantity)
+    product = exact_product(exact_decimal_comma(price), exact_decimal_comma(quantity))
     both = parse_decimal_comma(price).isNotNull() & parse_decimal_comma(quantity).isNotNull()
-    return F.when(both, F.round(product, 4).try_cast(MONEY))
+    return F.when(both, product)
 
 
 def parse_fill_lines(raw: DataFrame, zone: str = BANK_ZONE) -> DataFrame:
@@ -68,7 +69,7 @@ def parse_fill_lines(raw: DataFrame, zone: str = BANK_ZONE) -> DataFrame:
         exact_decimal_comma("t_quantity").alias("_exact_quantity"),
     )
     both = F.col("p_price").isNotNull() & F.col("p_quantity").isNotNull()
-    total = F.when(both, F.round(F.col("_exact_price") * F.col("_exact_quantity"), 4).try_cast(MONEY))
+    total = F.when(both, exact_product(F.col("_exact_price"), F.col("_exact_quantity")))
     derived = typed.select(
         "*",
         local_midnight_to_utc("p_trade_date_aest", zone).alias("p_trade_date_utc"),

@@ -2,85 +2,18 @@
 key to one task.
 
 A window partitioned by key sorts every row of a key in one task, so one hot key
-holding a third of the data would be one task's work. Here the rows are instead
-range-partitioned on (key, order): a hot key is spread over many consecutive
-partitions. Each partition computes its local running total and carried values
-per key (pandas over the Arrow batches of a partition whose rows are already in
-order), a small table of per-partition totals and last values gives each
-(partition, key) its offset from the partitions before it, and a join adds the
-offsets.
+holding a third of the data would be one task's work. Here the rows are first
+range-partitioned on (key, order), which spreads a hot key over consecutive slices.
+Windows work within (slice, key), and a small table of per-slice totals and last
+values gives each slice its offset from the ones before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_NO_KEY = object()
-
-
-def _local_scan(keys: Sequence[str], value: str | None, carry: Sequence[str]):
-    """Per-partition pass over rows sorted by (keys, order): inclusive running total
-    of ``value`` and last non-null ``carry`` values per key, continued across the
-    Arrow batches of one partition."""
-
-    def run(batches):
-        prev_key, prev_sum, prev_carry = _NO_KEY, 0, {c: None for c in carry}
-        for pdf in batches:
-            out = pdf.copy()
-            if pdf.empty:
-                out["_lsum"] = pd.Series(dtype="object")
-                for c in carry:
-                    out[f"_l_{c}"] = pd.Series(dtype="object")
-                yield out
-                continue
-            kdf = pdf[list(keys)].astype(object)
-            kdf = kdf.where(kdf.notna(), None)
-            first = tuple(kdf.iloc[0])
-            changed = (kdf.ne(kdf.shift()) & ~(kdf.isna() & kdf.shift().isna())).any(axis=1)
-            changed.iloc[0] = first != prev_key
-            new_run = changed.to_numpy()
-            runs = pd.Series(new_run, index=pdf.index).cumsum()
-            continuing = (runs == runs.iloc[0]) & (not bool(new_run[0]))
-            if value is not None:
-                # Exact decimal running sums: one cumulative sum over the batch,
-                # minus the sum before each run starts, plus the carried-in total.
-                vals = pdf[value].to_numpy(dtype=object)
-                vals = np.where(pd.isna(vals), 0, vals)
-                total = np.cumsum(vals, dtype=object)
-                run_start = np.flatnonzero(np.asarray(new_run))
-                starts = np.maximum.accumulate(np.where(np.asarray(new_run), np.arange(len(vals)), 0))
-                shifted = np.concatenate([np.array([0], dtype=object), total[:-1]])
-                before = shifted[starts]
-                if len(run_start) == 0 or run_start[0] != 0:
-                    before = np.where(continuing.to_numpy(), before - prev_sum, before)
-                out["_lsum"] = total - before
-            else:
-                out["_lsum"] = None
-            for c in carry:
-                filled = pdf[c].groupby(runs, sort=False).ffill()
-                if prev_carry[c] is not None:
-                    filled = filled.astype(object).where(~(continuing & filled.isna()), prev_carry[c])
-                out[f"_l_{c}"] = filled
-            prev_key = tuple(kdf.iloc[-1])
-            prev_sum = out["_lsum"].iloc[-1] if value is not None else 0
-            prev_carry = {c: (None if pd.isna(out[f"_l_{c}"].iloc[-1]) else out[f"_l_{c}"].iloc[-1]) for c in carry}
-            yield out
-
-    return run
-
-
-def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
 
 
 def scan_in_order(
@@ -93,38 +26,28 @@ def scan_in_order(
 ) -> DataFrame:
     """Add ``total_name`` (inclusive running total of the decimal column ``value``)
     and ``last_<c>`` (last non-NULL ``c`` at or before the row) per key, rows taken
-    in ``order``. Ties in ``order`` within a key must not occur."""
-    ranged = (
-        df.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    scale = ranged.schema[value].dataType.scale if value else 0
-    total_type = T.DecimalType(38, scale)
-    out_schema = T.StructType(
-        ranged.schema.fields
-        + [T.StructField("_lsum", total_type)]
-        + [T.StructField(f"_l_{c}", ranged.schema[c].dataType) for c in carry]
-    )
-    local = ranged.mapInPandas(_local_scan(keys, value, carry), out_schema)
-    # One row per (partition, key): the key's total and last values in that partition.
-    last = F.struct(*[F.col(c) for c in order])
-    per_part = local.groupBy("_pid", *keys).agg(
-        F.max_by("_lsum", last).alias("_ptotal"), *[F.max_by(f"_l_{c}", last).alias(f"_p_{c}") for c in carry]
-    )
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        F.col("_pid").alias("_opid"),
-        *[F.col(k).alias(f"_ok_{k}") for k in keys],
-        F.coalesce(F.sum("_ptotal").over(before), F.lit(0).cast(total_type)).alias("_offset"),
-        *[F.last(f"_p_{c}", ignorenulls=True).over(before).alias(f"_o_{c}") for c in carry],
-    )
-    cond = F.col("_pid") == F.col("_opid")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_ok_{k}"))
-    joined = local.join(offsets, cond, "left")
-    return joined.select(
-        *df.columns,
-        *([(F.col("_lsum") + F.col("_offset")).cast(total_type).alias(total_name)] if value else []),
-        *[F.coalesce(F.col(f"_l_{c}"), F.col(f"_o_{c}")).alias(f"last_{c}") for c in carry],
-    )
+    in ``order``. Rows of a key that tie in ``order`` must be equal.
+
+    The sliced rows are checkpointed, since the offsets and the rows themselves must
+    see the same slices."""
+    sliced = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    here = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.struct(*order)
+
+    ends, offsets, added = [], [], []
+    if value:
+        total_type = f"decimal(38,{df.schema[value].dataType.scale})"
+        ends.append(F.sum(value).alias("_total"))
+        offsets.append(F.sum("_total").over(before).alias("_offset"))
+        running = F.coalesce(F.sum(value).over(here), F.lit(0)) + F.coalesce("_offset", F.lit(0))
+        added.append(running.cast(total_type).alias(total_name))
+    for c in carry:
+        ends.append(F.max_by(c, F.when(F.col(c).isNotNull(), latest)).alias(f"_end_{c}"))
+        offsets.append(F.last(f"_end_{c}", ignorenulls=True).over(before).alias(f"_before_{c}"))
+        added.append(F.coalesce(F.last(c, ignorenulls=True).over(here), f"_before_{c}").alias(f"last_{c}"))
+
+    slices = sliced.groupBy("_slice", *keys).agg(*ends)
+    slices = slices.select(*[F.col(k).alias(f"_of_{k}") for k in ["_slice", *keys]], *offsets)
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in ["_slice", *keys]]
+    return sliced.join(slices, same, "left").select(*df.columns, *added)

@@ -18,6 +18,7 @@ def fill_trade_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bank fills allocated first-in first-out to stored exchange trades
     within each match group, splitting quantities where a boundary falls inside a
     fill or a trade; leftovers of either side are listed as unallocated."""
+    shared_dir(spark)
     return allocate_fills(fill_ledger(spark, data_dir), exchange_ledger(spark, data_dir))
 
 

@@ -281,7 +281,7 @@ def test_numbers_and_totals_at_the_edges(spark):
     assert [tuple(r) for r in got] == [(None, None)] * 3 + [(D("7"), 7)]
     # The quantity is too large once rounded, so there is no total.
     row = spark.createDataFrame([("0,0001", "99999999999,99999")], "p string, q string")
-    assert row.select(fill_total_value(F.col("p"), F.col("q"))).first()[0] is None
+    assert row.select(B.fill_total_value(F.col("p"), F.col("q"))).first()[0] is None
 
 
 def test_value_gap_keeps_all_decimals(spark):
@@ -337,3 +337,21 @@ def test_hot_key_upsert_matches_replay(spark):
     assert hot["price"] == (Decimal(last[7].replace(",", ".")) if last[7] else None)
     assert hot["counterparty"] == first[8]
     assert ledger.count() == 21
+
+
+@pytest.mark.parametrize(
+    ("price", "quantity", "total"),
+    [
+        ("99999999999", "0,00000000005", "5.0000"),
+        ("99999999999", "-0,00000000005", "-5.0000"),
+        ("0,00005", "1", "0.0001"),
+        ("0,000049999999999999", "1", "0.0000"),
+        ("0,000000000000000001", "1", "0.0000"),
+        ("12345,123456789", "1000,000000001", "12345123.4568"),
+        ("99999999999", "2,000000001", None),
+    ],
+)
+def test_total_value_is_exact_before_it_is_rounded(spark, price, quantity, total):
+    row = spark.createDataFrame([(price, quantity)], "p string, q string")
+    got = row.select(B.fill_total_value(F.col("p"), F.col("q")).alias("t")).first()["t"]
+    assert got == (None if total is None else Decimal(total))

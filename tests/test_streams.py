@@ -52,6 +52,30 @@ def test_reordered_columns_read_the_same(spark, tmp_path):
     assert a[0]["line_no"] == 2 and a[1]["price"] is None and a[0]["received_at"] == DAY
 
 
+@pytest.mark.parametrize("places", [[0], [10], [3, 7]])
+def test_extra_named_columns_are_ignored(spark, tmp_path, places):
+    """Made-up further columns, one with a separator and quotes in it, one empty."""
+    rows = [_row("T1", 1, "5", "1,76"), _row("T2", 2, "3", "")]
+    write_csv(str(tmp_path / "a"), "x.csv", rows, DAY)
+    header, wide = list(FILL_CSV_FIELDS), [r.split(";") for r in rows]
+    for i in places:
+        header.insert(i, f"more{i}")
+        wide[0].insert(i, '"a;""b"""')
+        wide[1].insert(i, "")
+    lines = [";".join(w) for w in wide]
+    write_csv(str(tmp_path / "b"), "x.csv", [*lines, rows[0]], DAY, header=";".join(header))
+    want = read_fill_csv(spark, str(tmp_path / "a")).collect()
+    *got, short = read_fill_csv(spark, str(tmp_path / "b")).orderBy("line_no").collect()
+    assert got == want and short["malformed_line"] == rows[0]
+
+
+def test_file_names_are_kept(spark, tmp_path):
+    names = ["a b.csv", "a+b.csv", "a%20b.csv", "å.csv"]
+    for name in names:
+        write_csv(str(tmp_path), name, [_row("T1", 1, "5", "1,76")], DAY)
+    assert sorted(r["file_name"] for r in read_fill_csv(spark, str(tmp_path)).collect()) == sorted(names)
+
+
 def test_missing_required_column_fails(spark, tmp_path):
     header = ";".join(f for f in FILL_CSV_FIELDS if f != "price") + ";extra"
     write_csv(str(tmp_path), "x.csv", [_row("T1", 1, "5", "1,76")], DAY, header=header)
