@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import clean_key
@@ -45,27 +45,26 @@ def ledger_break_report_fixed_offset(spark: SparkSession, data_dir: str) -> Data
     return stored_report(spark, data_dir, exchange_tz="+10:00").select(*REPORT_COLUMNS)
 
 
-def daily_ledger_break_report(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 6, 16)) -> DataFrame:
+def daily_ledger_break_report(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 1, 31)) -> DataFrame:
     """The break report for one trade date, as a daily run would produce it."""
     return reconcile_day(fill_ledger(spark, data_dir), exchange_ledger(spark, data_dir), day).select(*REPORT_COLUMNS)
 
 
+def cleaned_keys() -> dict[str, Column]:
+    """The text keys trimmed, with single spaces and in upper case."""
+    return {
+        "product": clean_key("product"),
+        "direction": clean_key("direction"),
+        "counterparty": clean_key("counterparty", empty_as_null=True),
+    }
+
+
 def normalised_ledger_break_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The break report after cleaning product, counterparty and direction on both
     ledgers (trimmed, single spaces, upper case; an empty counterparty is NULL), so
     case and stray spaces no longer cause breaks."""
-
-    def clean(df: DataFrame) -> DataFrame:
-        return df.withColumns(
-            {
-                "product": clean_key("product"),
-                "direction": clean_key("direction"),
-                "counterparty": clean_key("counterparty", empty_as_null=True),
-            }
-        )
-
-    fills = clean(fill_ledger(spark, data_dir))
-    trades = clean(exchange_ledger(spark, data_dir))
+    fills = fill_ledger(spark, data_dir).withColumns(cleaned_keys())
+    trades = exchange_ledger(spark, data_dir).withColumns(cleaned_keys())
     return reconcile(fills, trades).select(*REPORT_COLUMNS)
 
 

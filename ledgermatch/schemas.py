@@ -106,11 +106,26 @@ EXCHANGE_LEDGER = T.StructType(
 # Fields an exchange message must carry to be stored.
 EXCHANGE_REQUIRED = ["product", "direction", "quantity", "trade_price", "trade_date_utc"]
 
+# Report rows saved load by load, to tell how long a break has lasted.
+BREAK_HISTORY = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("load_date", T.DateType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("counterparty", T.StringType()),
+        T.StructField("trade_date", T.DateType()),
+        T.StructField("direction", T.StringType()),
+        T.StructField("recon_status", T.StringType()),
+        T.StructField("value_diff", VALUE_SUM),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "fill_rows": FILL_ROWS,
     "fill_ledger": FILL_LEDGER,
     "exchange_trades": EXCHANGE_TRADES,
     "exchange_ledger": EXCHANGE_LEDGER,
+    "break_history": BREAK_HISTORY,
 }
 
 MATCH_KEY = ["product", "counterparty", "trade_date", "direction"]

@@ -113,8 +113,8 @@ def _formatted(df) -> str:
 
 def test_daily_report_filters_reach_the_scans(spark, data_root):
     plan = _formatted(reports.daily_ledger_break_report(spark, f"{data_root}/sf0.001"))
-    assert "PushedFilters: [IsNotNull(trade_date_aest), EqualTo(trade_date_aest,2025-06-16)]" in plan
-    assert "GreaterThanOrEqual(trade_date_utc,2025-06-16T00:00), LessThan(trade_date_utc,2025-06-17T00:00)" in plan
+    assert "PushedFilters: [IsNotNull(trade_date_aest), EqualTo(trade_date_aest,2025-01-31)]" in plan
+    assert "GreaterThanOrEqual(trade_date_utc,2025-01-31T00:00), LessThan(trade_date_utc,2025-02-01T00:00)" in plan
 
 
 def test_report_reads_only_needed_columns(spark, data_root):
