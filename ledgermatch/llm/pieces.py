@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -19,17 +20,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from ledgermatch.llm.text import groups, mix
+
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: No piece reaches from one of these parts of a text into the next.
 _PARTS = re.compile(r" *[^ \n]+| +|\n")
-#: Longer parts of a text are merged with a heap.
+#: Texts are encoded in groups of about so many bytes; a longer text is one group.
+GROUP_BYTES = 1 << 20
+#: Parts of up to so many characters are merged side by side, longer ones with a heap.
 SHORT = 64
+#: A pair of symbols that makes no piece.
+NEVER = -np.inf
 
 
 def _chance(key: int, start: int, size: int) -> int:
-    """A number below 2**64 that the key fixes for the merge of ``size`` characters."""
-    return (key ^ start << 32 ^ size) * 0x9E3779B97F4A7C15 % 0xFFFFFFFFFFFFFFC5
+    """A number below 2**64 that the key fixes for the merge of ``size`` characters
+    from ``start`` on; ``mix`` gives the same one for arrays."""
+    x = key ^ start << 32 ^ size
+    x ^= x >> 32
+    for _ in range(2):
+        x = x * 0xD6E8FEB86659FD93 % 2**64
+        x ^= x >> 32
+    return x
 
 
 class PieceCodec:
@@ -52,44 +65,96 @@ class PieceCodec:
             self.raw[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.bytes.items():
             self.raw[i] = bytes([byte])
-        self.limit, self.seed = int(dropout * 2**64), seed
+        self.limit, self.seed = min(int(dropout * 2**64), 2**64 - 1), seed
+        self._number_symbols()
+
+    def _number_symbols(self) -> None:
+        """Number all symbols: pieces by their ids, then other characters of pieces, one
+        for any other character, and one for no symbol. List the pairs that make a piece."""
+        number = dict(self.ids)
+        for c in sorted({c for p in self.ids for c in p} - number.keys()):
+            number[c] = len(self.raw) + len(number) - len(self.ids)
+        self.other = len(self.raw) + len(number) - len(self.ids)
+        self.none, self.symbols = self.other + 1, self.other + 2
+        self.of_char = np.full(0x110000, self.other, np.int32)
+        for c in number:
+            if len(c) == 1 and c != SPACE:
+                self.of_char[ord(c)] = number[c]
+        self.of_char[ord(" ")] = number.get(SPACE, self.other)
+        pairs = {number[p[:k]] * self.symbols + number[p[k:]]: i for p, i in self.ids.items() for k in range(1, len(p)) if p[:k] in number and p[k:] in number}
+        self.pairs = np.array(sorted(pairs) + [self.symbols**2])
+        self.made = np.array([pairs[x] for x in sorted(pairs)] + [self.none])
+        length, score = np.zeros(self.symbols, np.uint64), np.full(self.symbols, NEVER)
+        for p, i in self.ids.items():
+            length[i], score[i] = len(p), self.scores[p]
+        self.made_length, self.made_score = length[self.made], score[self.made]
+
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each pair and its place in the list of pairs."""
+        pair = left * self.symbols + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.made_score[at], NEVER), at
+
+    def parts(self, texts: list[str], variant: int = 0) -> list[bytes]:
+        """The piece ids of each part of a text, as the bytes of 32-bit numbers."""
+        found: list[bytes] = [b""] * len(texts)
+        size = np.array([len(t) for t in texts], np.int64)
+        key = np.array([xxhash.xxh64_intdigest(t.encode(), self.seed ^ variant << 32) for t in texts], np.uint64)
+        for low, high in ((0, 8), (8, 16), (16, SHORT)):
+            for own in np.array_split(of := np.flatnonzero((size > low) & (size <= min(high, SHORT))), len(of) // 4096 + 1):
+                for k, ids in zip(own.tolist(), self._merge_short([texts[k] for k in own], size[own], key[own])):
+                    found[k] = ids
+        for k in np.flatnonzero(size > SHORT).tolist():
+            found[k] = self._merge_long(texts[k], int(key[k]))
+        return found
 
-    def part(self, text: str, variant: int) -> list[int]:
-        """Piece ids of one part of a text."""
-        # The mark for a space, where a text has it as a character, must stay apart.
-        symbols = [SPACE if c == " " else "\n" if c == SPACE else c for c in text]
-        key = xxhash.xxh64_intdigest(text.encode(), self.seed ^ variant << 32)
-        merge = self._merge_short if len(text) <= SHORT else self._merge_long
-        found, ids, start = [], self.ids, 0
-        for symbol in merge(symbols, key):
-            if symbol in ids:
-                found.append(ids[symbol])
-            else:
-                found += [self.bytes[b] for b in text[start].encode()]
-            start += len(symbol)
+    def _merge_short(self, texts: list[str], size: np.ndarray, key: np.ndarray) -> list[bytes]:
+        """Merge many parts at once, each by its own agenda: a row of scores, one for each
+        symbol with the next. A symbol stays where its first character is."""
+        if not texts:
+            return []
+        width = int(size.max()) + 2  # no symbol before and after
+        place = np.arange(width)
+        inside = (place > 0) & (place <= size[:, None])
+        symbol = np.full(inside.shape, self.none)
+        symbol[inside] = self.of_char[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
+        score, pair = np.full(inside.shape, NEVER), np.zeros(inside.shape, np.int64)
+        pairs = inside[:, :-1] & inside[:, 1:]
+        score[:, :-1][pairs], pair[:, :-1][pairs] = self._pair(symbol[:, :-1][pairs], symbol[:, 1:][pairs])
+        before, after = (np.tile(place + step, (len(texts), 1)) for step in (-1, 1))
+        open_ = np.arange(len(texts))
+        while len(open_):
+            best = score[open_].argmax(1)
+            more = score[open_, best] > NEVER
+            open_, best = open_[more], best[more]
+            made = pair[open_, best]
+            score[open_, best] = NEVER
+            merged = mix(key[open_] ^ (best - 1).astype(np.uint64) << np.uint64(32) ^ self.made_length[made]) >= np.uint64(self.limit)
+            row, at, new = open_[merged], best[merged], self.made[made[merged]]
+            gone, left = after[row, at], before[row, at]
+            right = after[row, gone]
+            symbol[row, at], symbol[row, gone], score[row, gone] = new, self.none, NEVER
+            after[row, at], before[row, right] = right, at
+            score[row, at], pair[row, at] = self._pair(new, symbol[row, right])
+            score[row, left], pair[row, left] = self._pair(symbol[row, left], new)
+        left = symbol != self.none
+        ids = symbol[left].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(left.sum(1))).tolist()
+        found = [ids[a:b] for a, b in zip([0, *ends], ends)]
+        for k in np.flatnonzero(((symbol >= len(self.raw)) & left).any(1)).tolist():
+            at = np.flatnonzero(left[k])
+            found[k] = self._numbers((int(i), texts[k][c - 1]) for i, c in zip(symbol[k, at], at))
         return found
 
-    def _merge_short(self, symbols: list[str], key: int) -> list[str]:
-        """The agenda as a list with a score for each pair of neighbours."""
-        score, limit, never = self.scores.get, self.limit, float("-inf")
-        agenda = [score(a + b, never) for a, b in zip(symbols, symbols[1:])]
-        starts = list(range(len(symbols)))
-        while agenda and (best := max(agenda)) != never:
-            k = agenda.index(best)
-            merged = symbols[k] + symbols[k + 1]
-            if _chance(key, starts[k], len(merged)) < limit:
-                agenda[k] = never
-                continue
-            symbols[k] = merged
-            del symbols[k + 1], starts[k + 1], agenda[k]
-            if k:
-                agenda[k - 1] = score(symbols[k - 1] + merged, never)
-            if k < len(agenda):
-                agenda[k] = score(merged + symbols[k + 1], never)
-        return symbols
-
-    def _merge_long(self, symbols: list[str], key: int) -> list[str]:
-        """The same with a heap, for parts of any length."""
+    def _numbers(self, symbols: Iterable[tuple[int, str]]) -> bytes:
+        """Ids of symbols, and for those that are no piece of the bytes of their character."""
+        ids = [i for s, c in symbols for i in ([s] if s < len(self.raw) else [self.bytes[b] for b in c.encode()])]
+        return np.array(ids, np.int32).tobytes()
+
+    def _merge_long(self, text: str, key: int) -> bytes:
+        """The same for one part of any length, with a heap."""
+        # The mark for a space, where a text has it as a character, must stay apart.
+        symbols = [SPACE if c == " " else "\n" if c == SPACE else c for c in text]
         n, score, limit = len(symbols), self.scores.get, self.limit
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         agenda = [(-s, i, i + 1, 2) for i in range(n - 1) if (s := score(symbols[i] + symbols[i + 1])) is not None]
@@ -105,32 +170,41 @@ class PieceCodec:
             for a, b in ((before[i], i), (i, after[i])):
                 if a >= 0 and b < n and (s := score(symbols[a] + symbols[b])) is not None:
                     heappush(agenda, (-s, a, b, len(symbols[a]) + len(symbols[b])))
-        return [s for s in symbols if s]
+        return self._numbers((self.ids.get(s, self.other), text[i]) for i, s in enumerate(symbols) if s)
 
     def encode(self, text: str, variant: int = 0) -> list[int]:
-        return [i for part in _PARTS.findall(" " + text if text else "") for i in self.part(part, variant)]
+        return np.frombuffer(b"".join(self.parts(parts_of(text), variant)), np.int32).tolist()
 
     def decode(self, ids) -> str:
         return b"".join(map(self.raw.__getitem__, ids))[1:].decode()
 
 
-class _Known(dict):
-    """Encoded parts of texts; at most ``size`` are kept, and those in use longest."""
+def parts_of(text: str) -> list[str]:
+    return _PARTS.findall(" " + text) if text else []
+
+
+class _Known:
+    """Encoded parts of texts; up to twice ``size`` are kept, and those in use longest."""
 
     def __init__(self, codec: PieceCodec, variant: int, size: int):
-        super().__init__()
-        self.codec, self.variant, self.size, self.old = codec, variant, size, {}
-
-    def __missing__(self, part: str) -> bytes:
-        found = self.old.get(part)
-        if found is None:
-            found = np.array(self.codec.part(part, self.variant), np.int32).tobytes()
-        if len(part) <= 64:
-            if len(self) >= self.size:
-                self.old = dict(self)
-                self.clear()
-            self[part] = found
-        return found
+        self.codec, self.variant, self.size = codec, variant, size
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def encode(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Piece ids of texts that are cut into parts."""
+        asked = set().union(*texts) - self.new.keys()
+        found = {p: self.old[p] for p in asked & self.old.keys()}
+        missing = list(asked - found.keys())
+        found |= zip(missing, self.codec.parts(missing, self.variant))
+        if len(self.new) > self.size:
+            self.old, self.new = self.new, {}
+            found |= {p: self.old[p] for p in set().union(*texts) & self.old.keys()}
+        self.new |= found
+        ids = [np.frombuffer(b"".join(map(self.new.__getitem__, parts)), np.int32) for parts in texts]
+        for part in [p for p in found if len(p) > SHORT]:
+            del self.new[part]
+        return ids
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -154,14 +228,14 @@ def encode_texts(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int
         codec = PieceCodec(shared.value, dropout, seed)
         known = [_Known(codec, v, 120_000 // variants) for v in range(variants)]
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part, ids = batch.slice(at, 64), []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    if text is None:
-                        ids.append(None)
-                        continue
-                    variant = xxhash.xxh32_intdigest(str(doc_id), seed) % variants
-                    ids.append(np.frombuffer(b"".join(map(known[variant].__getitem__, _PARTS.findall(" " + text if text else ""))), np.int32))
+            for rows, _, _ in groups(batch.column(1), GROUP_BYTES):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                texts, ids = part.column(1).to_pylist(), [None] * len(part)
+                variant = [xxhash.xxh32_intdigest(str(i), seed) % variants for i in part.column(0).to_pylist()]
+                for v in set(variant):
+                    own = [k for k, text in enumerate(texts) if variant[k] == v and text is not None]
+                    for k, found in zip(own, known[v].encode([parts_of(texts[k]) for k in own])):
+                        ids[k] = found
                 sizes = pa.array([None if x is None else len(x) for x in ids], pa.int32())
                 yield pa.RecordBatch.from_arrays([part.column(0), sizes, pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "n_pieces", "piece_ids"])
 

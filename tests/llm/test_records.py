@@ -73,10 +73,11 @@ def test_pieces_round_trip():
 
 def test_short_and_long_words_merge_alike(monkeypatch):
     codec = pieces.PieceCodec(pieces.read_model(), 0.2)
-    words = [" interesting", " unhappiness", "東京", " aaaaaaaa"]
-    short = [codec.part(w, 1) for w in words]
+    words = [" interesting", " unhappiness", "東京", " aaaaaaaa", "▁a▁", "\n", "  ", " 🙂naïve", " " + "abc" * 20]
+    short = codec.parts(words, 1)
+    assert [codec.parts([w], 1)[0] for w in words] == short
     monkeypatch.setattr(pieces, "SHORT", 0)
-    assert [codec.part(w, 1) for w in words] == short
+    assert codec.parts(words, 1) == short
 
 
 def test_encode_texts(spark):
