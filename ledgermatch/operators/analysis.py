@@ -126,46 +126,46 @@ def alerts_by_counterparty(alerts: DataFrame) -> DataFrame:
     )
 
 
+def _one_sided_pairs(broken: DataFrame, keys: Sequence[str], bank: Sequence[str], exchange: Sequence[str]) -> DataFrame:
+    """Bank and exchange groups that miss their other side and agree in ``keys``, as one
+    row with the ``bank`` and ``exchange`` columns.
+
+    Each side has at most one group for a key, so one aggregate over the report brings
+    them together and the report is built once."""
+    sides = {MISSING_IN_EXCHANGE: bank, MISSING_IN_BANK: exchange}
+    both = broken.where(F.col("recon_status").isin(*sides)).groupBy(*keys).agg(
+        *[F.count_if(F.col("recon_status") == status).alias(f"groups {status}") for status in sides],
+        *[F.max(F.when(F.col("recon_status") == status, F.col(c))).alias(c) for status, columns in sides.items() for c in columns],
+    )
+    for status in sides:
+        both = both.where(F.col(f"groups {status}") > 0)
+    return both.select(*keys, *bank, *exchange)
+
+
+def _totals_agree(qty_tolerance: Decimal, value_tolerance: Decimal) -> Column:
+    return (F.abs(F.col("bank_quantity") - F.col("exchange_quantity")) <= decimal_literal(qty_tolerance)) & (
+        F.abs(value_gap("bank_value", "exchange_value")) <= decimal_literal(value_tolerance)
+    )
+
+
 def date_shift_pairs(
     report: DataFrame, qty_tolerance: Decimal = QTY_TOLERANCE, value_tolerance: Decimal = VALUE_TOLERANCE
 ) -> DataFrame:
     """Pairs of a bank group missing on the exchange and an equal exchange group one
     day earlier, same product, direction and non-NULL counterparty - the signature
-    of a trade dated by the UTC day instead of the Sydney day.
-
-    An equi-join on (product, direction, counterparty, day), so each row meets only
-    its own candidates."""
-    b = report.where(
-        (F.col("recon_status") == MISSING_IN_EXCHANGE) & F.col("counterparty").isNotNull()
-    ).select(
-        "product",
-        "counterparty",
-        "direction",
-        F.col("trade_date").alias("bank_date"),
-        F.date_sub("trade_date", 1).alias("exchange_date"),
-        "bank_quantity",
-        "bank_value",
-        "bank_refs",
+    of a trade dated by the UTC day instead of the Sydney day."""
+    exchange_date = F.when(F.col("recon_status") == MISSING_IN_EXCHANGE, F.date_sub("trade_date", 1)).otherwise(F.col("trade_date"))
+    pairs = _one_sided_pairs(
+        report.where(F.col("counterparty").isNotNull()).withColumn("exchange_date", exchange_date),
+        ["product", "counterparty", "direction", "exchange_date"],
+        ["bank_quantity", "bank_value", "bank_refs"],
+        ["exchange_quantity", "exchange_value", "exch_refs"],
     )
-    e = report.where((F.col("recon_status") == MISSING_IN_BANK) & F.col("counterparty").isNotNull()).select(
+    return pairs.where(_totals_agree(qty_tolerance, value_tolerance)).select(
         "product",
         "counterparty",
         "direction",
-        F.col("trade_date").alias("exchange_date"),
-        "exchange_quantity",
-        "exchange_value",
-        "exch_refs",
-    )
-    j = b.join(e, ["product", "counterparty", "direction", "exchange_date"])
-    j = j.where(
-        (F.abs(F.col("bank_quantity") - F.col("exchange_quantity")) <= decimal_literal(qty_tolerance))
-        & (F.abs(value_gap("bank_value", "exchange_value")) <= decimal_literal(value_tolerance))
-    )
-    return j.select(
-        "product",
-        "counterparty",
-        "direction",
-        "bank_date",
+        F.date_add("exchange_date", 1).alias("bank_date"),
         "exchange_date",
         F.col("bank_quantity").alias("quantity"),
         "bank_refs",
@@ -178,16 +178,17 @@ def null_counterparty_pairs(
 ) -> DataFrame:
     """Keys whose bank and exchange groups both lack a counterparty and so never
     pair, with both sides' totals and whether they would match."""
-    nulls = report.where(F.col("counterparty").isNull())
     keys = ["product", "trade_date", "direction"]
-    b = nulls.where(F.col("recon_status") == MISSING_IN_EXCHANGE).select(*keys, "bank_quantity", "bank_value")
-    e = nulls.where(F.col("recon_status") == MISSING_IN_BANK).select(*keys, "exchange_quantity", "exchange_value")
-    j = b.join(e, keys)
-    would_match = (F.abs(F.col("bank_quantity") - F.col("exchange_quantity")) <= decimal_literal(qty_tolerance)) & (
-        F.abs(value_gap("bank_value", "exchange_value")) <= decimal_literal(value_tolerance)
+    pairs = _one_sided_pairs(
+        report.where(F.col("counterparty").isNull()), keys, ["bank_quantity", "bank_value"], ["exchange_quantity", "exchange_value"]
     )
-    return j.select(
-        *keys, "bank_quantity", "exchange_quantity", "bank_value", "exchange_value", would_match.alias("would_match")
+    return pairs.select(
+        *keys,
+        "bank_quantity",
+        "exchange_quantity",
+        "bank_value",
+        "exchange_value",
+        _totals_agree(qty_tolerance, value_tolerance).alias("would_match"),
     )
 
 
@@ -221,16 +222,12 @@ def approx_break_quantiles(report: DataFrame, accuracy: int = 10000) -> DataFram
     """Per product: exact count of broken groups and the approximate 50th, 90th and
     99th percentiles of their absolute value differences (rank error at most
     ``1/accuracy`` of the count)."""
-    broken = report.where(F.col("recon_status") != MATCHED)
-    q = F.percentile_approx(F.abs("value_diff"), [0.5, 0.9, 0.99], accuracy)
-    agg = broken.groupBy("product").agg(F.count(F.lit(1)).alias("breaks"), q.alias("q"))
-    return agg.select(
-        "product",
-        "breaks",
-        F.col("q")[0].cast(VALUE_SUM).alias("p50"),
-        F.col("q")[1].cast(VALUE_SUM).alias("p90"),
-        F.col("q")[2].cast(VALUE_SUM).alias("p99"),
-    )
+    broken = report.where(F.col("recon_status") != MATCHED).select("product", F.abs("value_diff").alias("gap"))
+    rough = F.col("gap").cast("double")
+    found = broken.groupBy("product").agg(F.percentile_approx(rough, [0.5, 0.9, 0.99], accuracy).alias("q"))
+    # The estimates are doubles of values in the report, whose exact digits are looked up.
+    exact = [F.min(F.when(rough == F.col("q")[k], F.col("gap"))).cast(VALUE_SUM).alias(p) for k, p in enumerate(("p50", "p90", "p99"))]
+    return broken.join(found, "product").groupBy("product").agg(F.count(F.lit(1)).alias("breaks"), *exact)
 
 
 def approx_distinct_counterparties(trades: DataFrame, rsd: float = 0.01) -> DataFrame:

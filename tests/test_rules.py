@@ -355,3 +355,32 @@ def test_total_value_is_exact_before_it_is_rounded(spark, price, quantity, total
     row = spark.createDataFrame([(price, quantity)], "p string, q string")
     got = row.select(B.fill_total_value(F.col("p"), F.col("q")).alias("t")).first()["t"]
     assert got == (None if total is None else Decimal(total))
+
+
+def test_quantiles_keep_every_digit(spark):
+    from ledgermatch.operators.analysis import approx_break_quantiles
+
+    gaps = ["1234567890.12345678", "-1234567890.12345678", "0.00000001"]
+    report = spark.createDataFrame([("P", "QTY MISMATCH", D(g)) for g in gaps] + [("P", "MATCHED", D(5))], "product string, recon_status string, value_diff decimal(38,8)")
+    assert [tuple(r) for r in approx_break_quantiles(report).collect()] == [("P", 3, *[D("1234567890.12345678")] * 3)]
+
+
+def test_date_shift_pairs_meet_one_day_apart(spark):
+    from ledgermatch.operators.analysis import date_shift_pairs
+
+    day = dt.date(2025, 3, 2)
+    bank = lambda product, cp, date: (product, cp, "BUY", date, "MISSING IN EXCHANGE", D(5), D(50), "b", None, None, None)
+    exchange = lambda product, cp, date, value: (product, cp, "BUY", date, "MISSING IN BANK", None, None, None, D(5), D(value), "e")
+    before = day - dt.timedelta(1)
+    rows = [
+        bank("P", "A", day), exchange("P", "A", before, "50.01"),
+        bank("Q", "A", day), exchange("Q", "A", before, "50.02"),
+        bank("R", "A", day), exchange("R", "A", day, 50),
+        bank("S", None, day), exchange("S", None, before, 50),
+        bank("T", "A", day), bank("T", "A", before),
+    ]
+    schema = (
+        "product string, counterparty string, direction string, trade_date date, recon_status string, bank_quantity decimal(38,4), "
+        "bank_value decimal(38,8), bank_refs string, exchange_quantity decimal(38,4), exchange_value decimal(38,8), exch_refs string"
+    )
+    assert [tuple(r) for r in date_shift_pairs(spark.createDataFrame(rows, schema)).collect()] == [("P", "A", "BUY", day, before, D(5), "b", "e")]
