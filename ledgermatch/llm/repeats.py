@@ -5,14 +5,16 @@ each text is cut into spans of neighbouring strings that share it, and only span
 gram seen elsewhere matter. A span that occurs twice as a whole is repeated as a whole.
 Different spans around one gram meet in a run-length index (see ``run_index``), each
 once however often it occurs, where their longest matches show which of their strings
-are repeated.
+are repeated. If they are very many, their strings are counted by hash instead, each
+once a block, so that no task gathers them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -22,24 +24,54 @@ from ledgermatch.llm.text import Spans, byte_codes, groups, mix, text_bytes
 
 #: An index holds about this much text; a task builds one after the other.
 INDEX_BYTES = 1 << 20
-#: A gram with more spans around it than this has them cut into pieces of PIECE strings,
-#: which only meet if they agree in all that those strings have in common.
+#: The strings around a gram with more spans than this are counted one by one.
 HOT_SPANS = 2_000
-PIECE = 16
+
+
+def _inside(at: np.ndarray, width: int, n: int) -> np.ndarray:
+    """Whether the ``width`` bytes from each of the first ``n`` on lie in one text."""
+    change = np.zeros(at[-1] + 2, np.int32)
+    np.add.at(change, at[:-1], 1)
+    np.add.at(change, np.maximum(at[1:] - width + 1, at[:-1]), -1)
+    return np.cumsum(change[:n]) > 0
+
+
+def _strings(table: pa.Table, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each group of a block's texts the place of its first byte, the hash of the
+    string from each byte on, and whether that string lies in one text."""
+    base = 0
+    for _, data, at in groups(table.column("text")):
+        hashes = Spans(byte_codes(data)).windows(width)
+        yield base, hashes, _inside(at, width, len(hashes))
+        base += len(data)
+
+
+def _places(table: pa.Table, width: int, wanted: np.ndarray) -> np.ndarray:
+    """Where the strings with the ``wanted`` hashes start in a block."""
+    wanted, found = np.unique(wanted), [np.empty(0, np.int64)]
+    if len(wanted):
+        some = np.zeros(1 << 20, bool)
+        some[wanted >> np.uint64(44)] = True
+        for base, hashes, inside in _strings(table, width):
+            at = np.flatnonzero(some[hashes >> np.uint64(44)] & inside)
+            near = np.minimum(np.searchsorted(wanted, hashes[at]), len(wanted) - 1)
+            found.append(at[wanted[near] == hashes[at]] + base)
+    return np.concatenate(found)
 
 
 class _Spans:
-    """The spans of a block, whose rows are taken in a fixed order: where each starts and
-    the place of its gram, how many strings start in it, and hashes of gram and span."""
+    """The spans of a block, whose rows are taken in a fixed order: where each starts,
+    how many strings start in it, and hashes of gram and span."""
 
     def __init__(self, table: pa.Table, width: int):
         gram = width // 2
         parts, base = [], 0
         for _, data, at in groups(table.column("text")):
-            parts.append([x + base if k < 2 else x for k, x in enumerate(self._cut(data, at, width, gram))])
+            start, *more = self._cut(data, at, width, gram)
+            parts.append([start + base, *more])
             base += len(data)
-        kinds = [np.int64] * 3 + [np.uint64] * 2
-        self.start, self.at, self.count, self.gram, self.span = (np.concatenate([p[k] for p in parts] or [np.empty(0, t)]) for k, t in enumerate(kinds))
+        kinds = [np.int64] * 2 + [np.uint64] * 2
+        self.start, self.count, self.gram, self.span = (np.concatenate([p[k] for p in parts] or [np.empty(0, t)]) for k, t in enumerate(kinds))
 
     @staticmethod
     def _cut(data, at, width, gram):
@@ -53,14 +85,11 @@ class _Spans:
             step *= 2
         n = max(0, len(data) - width + 1)
         least = (np.minimum(least[:n], least[over - step : over - step + n]) & place).astype(np.int64)
-        change = np.zeros(len(data) + 2, np.int32)
-        np.add.at(change, at[:-1], 1)
-        np.add.at(change, np.maximum(at[1:] - width + 1, at[:-1]), -1)
-        least[np.cumsum(change[:n]) == 0] = -1  # would reach into the next text
+        least[~_inside(at, width, n)] = -1  # would reach into the next text
         first = np.flatnonzero(np.diff(least, prepend=-1))
         count = np.diff(first, append=n)
         first, count = first[least[first] >= 0], count[least[first] >= 0]
-        return first, least[first], count, mix(grams[least[first]]), spans.hashes(first, first + count + width - 1)
+        return first, count, mix(grams[least[first]]), spans.hashes(first, first + count + width - 1)
 
 
 def _sums(values: np.ndarray, of: np.ndarray, n: int) -> np.ndarray:
@@ -126,6 +155,18 @@ def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, hot: int =
         code = np.split(code.astype(np.uint8), np.cumsum([len(k) for k in keys])[:-1])
         return _table([(b, s, c.tobytes()) for b, s, c in zip(table.column("block").to_pylist(), table.column("share").to_pylist(), code)], "code")
 
+    def by_hash(block, table, start, count):
+        """The strings of these spans by hash, each once with its number. Their shares
+        follow those of the index."""
+        if not len(start):
+            return []
+        at = np.sort(np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum()))
+        found = [h[at[slice(*np.searchsorted(at, [base, base + len(h)]))] - base] for base, h, _ in _strings(table, width)]
+        keys, number = np.unique(np.concatenate(found), return_counts=True)
+        ends = cuts(keys, text_bits)
+        own = [(share, slice(ends[share], ends[share + 1])) for share in np.flatnonzero(np.diff(ends)).tolist()]
+        return [(block, share + (1 << text_bits), planes(keys[x]), b"", planes(number[x].astype(np.int32)), b"") for share, x in own]
+
     def show(key, table, codes):
         """Spans for the index by gram, and to the block itself what is repeated whole."""
         table, block = ordered(table), key[0].as_py() if key[0].is_valid else None
@@ -138,20 +179,10 @@ def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, hot: int =
         rows = [(block, -1 - block, b"", *_intervals(found.start[whole], found.count[whole]), b"")]
         one = one[(gram_code[of_gram[one]] > 0) & (span_code >= 2)]
         cut = gram_code[of_gram[one]] > 1
+        rows += by_hash(block, table, found.start[one[cut]], found.count[one[cut]])
+        one = one[~cut]
         data = text_bytes(table.column("text"))[0].tobytes()
-        start, count, code = ([x[one[~cut]]] for x in (found.start, found.count, found.gram))
-        known = [whole[one[~cut]]]
-        for back in range(0, width - width // 2 + 1, PIECE) if cut.any() else ():
-            own = one[cut]
-            last = np.minimum(found.start[own] + found.count[own] - 1, found.at[own] - back)
-            first = np.maximum(found.start[own], found.at[own] - back - PIECE + 1)
-            has = first <= last
-            common = (found.at[own] - back)[has].tolist()
-            start.append(first[has])
-            count.append((last - first + 1)[has])
-            code.append(np.array([xxhash.xxh64_intdigest(data[c : c - PIECE + 1 + width], back) for c in common], np.uint64))
-            known.append(whole[own][has])
-        start, count, code, known = map(np.concatenate, (start, count, code, known))
+        start, count, code, known = found.start[one], found.count[one], found.gram[one], whole[one]
         order = np.argsort(code)
         at = cuts(code[order], text_bits)
         for share in np.flatnonzero(np.diff(at)).tolist():
@@ -161,10 +192,18 @@ def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, hot: int =
         return _table(rows, "keys", "start", "count", "texts")
 
     def compare(table):
-        """Which strings of the spans shown are repeated, as intervals of their block."""
-        if table.column("share")[0].as_py() < 0:
-            return table.select(["block", "share", "start", "count"])
+        """Which strings of the spans shown are repeated, as intervals of their block, or
+        as hashes if they came so."""
+        share = table.column("share")[0].as_py()
+        if share < 0:
+            return table.select(["block", "share", "keys", "start", "count"])
         rows = table.to_pylist()
+        if share >= 1 << text_bits:
+            keys = [from_planes(r["keys"], np.uint64) for r in rows]
+            _, of = np.unique(np.concatenate(keys), return_inverse=True)
+            often = _sums(np.concatenate([from_planes(r["count"], np.int32) for r in rows]), of, of.max() + 1)[of] > 1
+            often = np.split(often, np.cumsum([len(k) for k in keys])[:-1])
+            return _table([(r["block"], share, planes(k[x]), b"", b"") for r, k, x in zip(rows, keys, often) if x.any()], "keys", "start", "count")
         key, start, count = (np.concatenate([from_planes(r[c], t) for r in rows]) for c, t in (("keys", np.uint64), ("start", np.int64), ("count", np.int32)))
         block = np.repeat([r["block"] for r in rows], [len(r["count"]) // 4 for r in rows])
         texts = [t for r in rows for t in r["texts"].split(b"\xff")[:-1]]
@@ -185,9 +224,9 @@ def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, hot: int =
                 head = hit[first]
                 out.append((block[own][of[head]], start[own][of[head]] + inner[head], np.diff(np.flatnonzero(first), append=len(hit))))
         if not out:
-            return _table([], "start", "count")
+            return _table([], "keys", "start", "count")
         to, first, n = map(np.concatenate, zip(*out))
-        return _table([(int(b), 0, *_intervals(first[to == b], n[to == b])) for b in np.unique(to)], "start", "count")
+        return _table([(int(b), 0, b"", *_intervals(first[to == b], n[to == b])) for b in np.unique(to)], "keys", "start", "count")
 
     def clean(_, table, repeated):
         table = ordered(table)
@@ -197,6 +236,10 @@ def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, hot: int =
             first, n = from_planes(first, np.int64), from_planes(n, np.int32)
             np.add.at(change, first, 1)
             np.add.at(change, first + n + width - 1, -1)
+        keys = [from_planes(x, np.uint64) for x in repeated.column("keys").to_pylist()]
+        first = _places(table, width, np.concatenate([np.empty(0, np.uint64), *keys]))
+        np.add.at(change, first, 1)
+        np.add.at(change, first + width, -1)
         gone = np.cumsum(change[:-1]) > 0
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -214,7 +257,7 @@ def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, hot: int =
     own = blocks.groupBy("block")
     codes = own.applyInArrow(ask, of + "keys binary, number binary, example binary").groupBy("share").applyInArrow(merge, of + "code binary")
     shown = own.cogroup(codes.groupBy("block")).applyInArrow(show, of + "keys binary, start binary, count binary, texts binary")
-    repeated = shown.groupBy("share").applyInArrow(compare, of + "start binary, count binary")
+    repeated = shown.groupBy("share").applyInArrow(compare, of + "keys binary, start binary, count binary")
     return own.cogroup(repeated.groupBy("block")).applyInArrow(clean, schema)
 
 

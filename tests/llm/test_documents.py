@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from ledgermatch.llm import blocks
+from ledgermatch.llm import blocks, repeats
 from ledgermatch.llm.language_model import score_texts
 from ledgermatch.llm.repeats import remove_repeats
 from ledgermatch.llm.simhash import simhash_groups
@@ -69,6 +69,16 @@ def test_long_repeats(docs, hot):
         assert (got[i].n_removed, got[i].n_spans, bytes(got[i].kept), got[i].fingerprint) == (sum(gone), spans, kept, "z")
 
 
+def test_passage_of_very_many_texts_is_never_gathered(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "RunIndex", lambda texts: 1 / 0)
+    rng = random.Random(3)
+    say = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, around = say(120), [(say(150) + own, own + say(150)) for own in "ABCDEFGHIJKLMNOPQRST"]
+    docs = spark.createDataFrame([(i, a + passage + b) for i, (a, b) in enumerate(around)], "doc_id long, text string")
+    found = remove_repeats(docs, width=120, hot=1).orderBy("doc_id").collect()
+    assert [r.kept.decode() for r in found] == [a + b for a, b in around]
+
+
 def test_simhash(docs):
     def fingerprint(text):
         w = (text or "").encode().lower().split()
