@@ -39,10 +39,10 @@ def _whole_characters(kept: pa.Array) -> pa.Array:
 
 
 def without_long_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out strings of 400 bytes or more that occur twice, with characters cut in
-    part. Every document stays, if only with an empty text; a null text becomes empty."""
+    """Cut out passages of 50 words or more, and strings of 400 bytes or more, that occur
+    twice, with characters cut in part. Every document stays, if only with an empty text; a null text becomes empty."""
     other = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    left = remove_repeats(docs.select("doc_id", "text", F.struct(*other).alias("rest")), "rest", width=400)
+    left = remove_repeats(docs.select("doc_id", "text", F.struct(*other).alias("rest")), "rest", width=400, words=50)
     left = left.select("doc_id", _whole_characters("kept").alias("text"), "rest.*")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

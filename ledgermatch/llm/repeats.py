@@ -1,4 +1,4 @@
-"""Remove long byte strings that occur more than once in a corpus.
+"""Remove long strings, of bytes or of words, that occur more than once in a corpus.
 
 Equal strings of ``width`` bytes have their smallest hashed gram at the same place, so
 each text is cut into spans of neighbouring strings that share it, and only spans with a
@@ -6,7 +6,7 @@ gram seen elsewhere matter. A span that occurs twice as a whole is repeated as a
 Different spans around one gram meet in a run-length index (see ``run_index``), each
 once however often it occurs, where their longest matches show which of their strings
 are repeated. If they are very many, their strings are counted by hash instead, each
-once a block, so that no task gathers them.
+once a block, so that no task gathers them; strings of words always are.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgermatch.llm.blocks import bits_for, cuts, from_planes, planes, text_blocks
 from ledgermatch.llm.run_index import END, RunIndex
-from ledgermatch.llm.text import Spans, byte_codes, groups, mix, text_bytes
+from ledgermatch.llm.text import Spans, byte_codes, groups, mix, text_bytes, word_bounds
 
 #: An index holds about this much text; a task builds one after the other.
 INDEX_BYTES = 1 << 20
@@ -28,31 +30,41 @@ INDEX_BYTES = 1 << 20
 HOT_SPANS = 2_000
 
 
+def _codes(table: pa.Table, in_words: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each group of a block's texts a code per byte or word, and where each text starts."""
+    for _, data, at in groups(table.column("text")):
+        codes = byte_codes(data)
+        if in_words:
+            starts, ends, at = word_bounds(data, at)
+            codes = Spans(codes).hashes(starts, ends)
+        yield codes, at
+
+
 def _inside(at: np.ndarray, width: int, n: int) -> np.ndarray:
-    """Whether the ``width`` bytes from each of the first ``n`` on lie in one text."""
+    """Whether the ``width`` units from each of the first ``n`` on lie in one text."""
     change = np.zeros(at[-1] + 2, np.int32)
     np.add.at(change, at[:-1], 1)
     np.add.at(change, np.maximum(at[1:] - width + 1, at[:-1]), -1)
     return np.cumsum(change[:n]) > 0
 
 
-def _strings(table: pa.Table, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each group of a block's texts the place of its first byte, the hash of the
-    string from each byte on, and whether that string lies in one text."""
+def _strings(table: pa.Table, width: int, in_words: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each group of a block's texts the place of its first unit, the hash of the
+    string from each unit on, and whether that string lies in one text."""
     base = 0
-    for _, data, at in groups(table.column("text")):
-        hashes = Spans(byte_codes(data)).windows(width)
+    for codes, at in _codes(table, in_words):
+        hashes = Spans(codes).windows(width)
         yield base, hashes, _inside(at, width, len(hashes))
-        base += len(data)
+        base += len(codes)
 
 
-def _places(table: pa.Table, width: int, wanted: np.ndarray) -> np.ndarray:
+def _places(table: pa.Table, width: int, in_words: bool, wanted: np.ndarray) -> np.ndarray:
     """Where the strings with the ``wanted`` hashes start in a block."""
     wanted, found = np.unique(wanted), [np.empty(0, np.int64)]
     if len(wanted):
         some = np.zeros(1 << 20, bool)
         some[wanted >> np.uint64(44)] = True
-        for base, hashes, inside in _strings(table, width):
+        for base, hashes, inside in _strings(table, width, in_words):
             at = np.flatnonzero(some[hashes >> np.uint64(44)] & inside)
             near = np.minimum(np.searchsorted(wanted, hashes[at]), len(wanted) - 1)
             found.append(at[wanted[near] == hashes[at]] + base)
@@ -63,27 +75,27 @@ class _Spans:
     """The spans of a block, whose rows are taken in a fixed order: where each starts,
     how many strings start in it, and hashes of gram and span."""
 
-    def __init__(self, table: pa.Table, width: int):
+    def __init__(self, table: pa.Table, width: int, in_words: bool):
         gram = width // 2
         parts, base = [], 0
-        for _, data, at in groups(table.column("text")):
-            start, *more = self._cut(data, at, width, gram)
+        for codes, at in _codes(table, in_words):
+            start, *more = self._cut(codes, at, width, gram)
             parts.append([start + base, *more])
-            base += len(data)
+            base += len(codes)
         kinds = [np.int64] * 2 + [np.uint64] * 2
         self.start, self.count, self.gram, self.span = (np.concatenate([p[k] for p in parts] or [np.empty(0, t)]) for k, t in enumerate(kinds))
 
     @staticmethod
-    def _cut(data, at, width, gram):
-        spans = Spans(byte_codes(data))
-        place = np.uint64((1 << max(1, len(data).bit_length())) - 1)
+    def _cut(codes, at, width, gram):
+        spans = Spans(codes)
+        place = np.uint64((1 << max(1, len(codes).bit_length())) - 1)
         grams = spans.windows(gram, mixed=False)
         least = grams & ~place | np.arange(len(grams), dtype=np.uint64)
         step, over = 1, width - gram + 1
         while 2 * step <= over and len(least) > step:
             least = np.minimum(least[:-step], least[step:])
             step *= 2
-        n = max(0, len(data) - width + 1)
+        n = max(0, len(codes) - width + 1)
         least = (np.minimum(least[:n], least[over - step : over - step + n]) & place).astype(np.int64)
         least[~_inside(at, width, n)] = -1  # would reach into the next text
         first = np.flatnonzero(np.diff(least, prepend=-1))
@@ -100,30 +112,23 @@ def _intervals(start: np.ndarray, count: np.ndarray) -> tuple[bytes, bytes]:
     return planes(start.astype(np.int64)), planes(count.astype(np.int32))
 
 
-def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, hot: int = HOT_SPANS) -> DataFrame:
-    """Every document without the bytes that lie in a string of ``width`` bytes which
-    also starts anywhere else in the corpus, the same document included.
+def _ordered(table: pa.Table) -> pa.Table:
+    return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
-    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept``, the bytes left, which may cut through a character. Texts are UTF-8, a null
-    one is empty, and strings never cross documents. All copies go, the first one too.
-    Repeated rows are separate documents. The columns named in ``carried`` follow; none
-    of them may be called ``block``.
-    """
-    blocks, total = text_blocks(docs, *carried)
+
+def _repeated(own: GroupedData, total: int, width: int, hot: int, in_words: bool) -> DataFrame:
+    """For each block of texts, ``total`` bytes in all, its strings of ``width`` bytes or
+    words that also start elsewhere: as intervals of their starts, or as hashes."""
     bits = bits_for(total / 100 / 200_000)
     text_bits = bits_for(total / 5 / INDEX_BYTES / 2)
 
-    def ordered(table):
-        return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-
     def distinct(found):
         """Grams and spans of a block, each once, and which ones each span row has."""
         return np.unique(found.gram, return_inverse=True), np.unique(found.span, return_index=True, return_inverse=True, return_counts=True)
 
     def ask(key, table):
         """Shares of grams come first, then those of spans."""
-        found = _Spans(ordered(table), width)
+        found = _Spans(_ordered(table), width, in_words)
         (grams, of_gram), (spans, one, _, counts) = distinct(found)
         around = np.bincount(of_gram[one], minlength=len(grams)).astype(np.uint32)
         example = np.zeros(len(grams), np.uint64)
@@ -161,7 +166,7 @@ def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, hot: int =
         if not len(start):
             return []
         at = np.sort(np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum()))
-        found = [h[at[slice(*np.searchsorted(at, [base, base + len(h)]))] - base] for base, h, _ in _strings(table, width)]
+        found = [h[at[slice(*np.searchsorted(at, [base, base + len(h)]))] - base] for base, h, _ in _strings(table, width, in_words)]
         keys, number = np.unique(np.concatenate(found), return_counts=True)
         ends = cuts(keys, text_bits)
         own = [(share, slice(ends[share], ends[share + 1])) for share in np.flatnonzero(np.diff(ends)).tolist()]
@@ -169,8 +174,8 @@ def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, hot: int =
 
     def show(key, table, codes):
         """Spans for the index by gram, and to the block itself what is repeated whole."""
-        table, block = ordered(table), key[0].as_py() if key[0].is_valid else None
-        found = _Spans(table, width)
+        table, block = _ordered(table), key[0].as_py() if key[0].is_valid else None
+        found = _Spans(table, width, in_words)
         (grams, of_gram), (spans, one, of_span, _) = distinct(found)
         of_codes = dict(zip(codes.column("share").to_pylist(), codes.column("code").to_pylist()))
         join = lambda kind: np.frombuffer(b"".join(of_codes.get(s + (kind << bits), b"") for s in range(1 << bits)), np.uint8)
@@ -228,18 +233,44 @@ def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, hot: int =
         to, first, n = map(np.concatenate, zip(*out))
         return _table([(int(b), 0, b"", *_intervals(first[to == b], n[to == b])) for b in np.unique(to)], "keys", "start", "count")
 
+    of = "block long, share long, "
+    codes = own.applyInArrow(ask, of + "keys binary, number binary, example binary").groupBy("share").applyInArrow(merge, of + "code binary")
+    shown = own.cogroup(codes.groupBy("block")).applyInArrow(show, of + "keys binary, start binary, count binary, texts binary")
+    repeated = shown.groupBy("share").applyInArrow(compare, of + "keys binary, start binary, count binary")
+    return repeated.withColumn("in_words", F.lit(in_words))
+
+
+def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, words: int | None = None, hot: int = HOT_SPANS) -> DataFrame:
+    """Every document without the bytes that lie in a string of ``width`` bytes which
+    also starts anywhere else in the corpus, the same document included. With ``words``,
+    a run of so many words that occurs twice goes too, whatever its length in bytes and
+    the spaces between its words.
+
+    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
+    ``kept``, the bytes left, which may cut through a character. Texts are UTF-8, a null
+    one is empty, and strings never cross documents. All copies go, the first one too.
+    Repeated rows are separate documents. The columns named in ``carried`` follow; none
+    of them may be called ``block``.
+    """
+    blocks, total = text_blocks(docs, *carried)
+
     def clean(_, table, repeated):
-        table = ordered(table)
+        table = _ordered(table)
         data, at = text_bytes(table.column("text"))
         change = np.zeros(len(data) + 1, np.int32)
-        for first, n in zip(repeated.column("start").to_pylist(), repeated.column("count").to_pylist()):
-            first, n = from_planes(first, np.int64), from_planes(n, np.int32)
-            np.add.at(change, first, 1)
-            np.add.at(change, first + n + width - 1, -1)
-        keys = [from_planes(x, np.uint64) for x in repeated.column("keys").to_pylist()]
-        first = _places(table, width, np.concatenate([np.empty(0, np.uint64), *keys]))
-        np.add.at(change, first, 1)
-        np.add.at(change, first + width, -1)
+        for in_words, size in ((False, width), (True, words)):
+            found = repeated.filter(pc.equal(repeated.column("in_words"), in_words))
+            if not len(found):
+                continue
+            if in_words:
+                starts, ends, _ = word_bounds(data, at)
+            keys = [from_planes(x, np.uint64) for x in found.column("keys").to_pylist()]
+            single = _places(table, size, in_words, np.concatenate([np.empty(0, np.uint64), *keys]))
+            intervals = [(from_planes(a, np.int64), from_planes(b, np.int32)) for a, b in zip(found.column("start").to_pylist(), found.column("count").to_pylist())]
+            for first, n in [*intervals, (single, 1)]:
+                last = first + n + size - 2
+                np.add.at(change, starts[first] if in_words else first, 1)
+                np.add.at(change, ends[last] if in_words else last + 1, -1)
         gone = np.cumsum(change[:-1]) > 0
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -253,11 +284,10 @@ def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, hot: int =
 
     schema = T.StructType([T.StructField(c, T.LongType()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")]).add("kept", "binary")
     schema = T.StructType(schema.fields + [docs.schema[c] for c in carried])
-    of = "block long, share long, "
     own = blocks.groupBy("block")
-    codes = own.applyInArrow(ask, of + "keys binary, number binary, example binary").groupBy("share").applyInArrow(merge, of + "code binary")
-    shown = own.cogroup(codes.groupBy("block")).applyInArrow(show, of + "keys binary, start binary, count binary, texts binary")
-    repeated = shown.groupBy("share").applyInArrow(compare, of + "keys binary, start binary, count binary")
+    repeated = _repeated(own, total, width, hot, False)
+    if words:
+        repeated = repeated.union(_repeated(own, total, words, 0, True))
     return own.cogroup(repeated.groupBy("block")).applyInArrow(clean, schema)
 
 

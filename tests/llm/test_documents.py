@@ -3,11 +3,13 @@ empty, null, odd and long ones, and columns with names that the operators use.""
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 import xxhash
 
+from corpus_pipeline import without_long_repeats
 from ledgermatch.llm import blocks, repeats
 from ledgermatch.llm.language_model import score_texts
 from ledgermatch.llm.repeats import remove_repeats
@@ -69,6 +71,27 @@ def test_long_repeats(docs, hot):
         assert (got[i].n_removed, got[i].n_spans, bytes(got[i].kept), got[i].fingerprint) == (sum(gone), spans, kept, "z")
 
 
+@pytest.mark.parametrize("words", [4, 9])
+def test_repeated_passages_of_short_words(docs, words):
+    texts, seen = [(i, (t or "").encode()) for i, t in made_up_texts()], Counter()
+    places = {i: [m.span() for m in re.finditer(rb"[^ \t\n\v\f\r]+", t)] for i, t in texts}
+    runs = [(i, p[k][0], p[k + words - 1][1], tuple(dict(texts)[i][a:b] for a, b in p[k : k + words])) for i, p in places.items() for k in range(len(p) - words + 1)]
+    seen.update(run for *_, run in runs)
+    gone = {i: bytearray(len(t)) for i, t in texts}
+    for i, a, b, run in runs:
+        if seen[run] > 1:
+            gone[i][a:b] = b"\1" * (b - a)
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, width=5_000, words=words).collect()}
+    assert got == {i: bytes(x for x, g in zip(t, gone[i]) if not g) for i, t in texts}
+
+
+def test_pipeline_cuts_passages_under_400_bytes(spark):
+    passage = " ".join(f"w{k}" for k in range(52))
+    docs = spark.createDataFrame([(i, f"{i} a {passage} b {i}", 0) for i in range(3)], "doc_id long, text string, n_chars long")
+    left = without_long_repeats(spark, docs, "").orderBy("doc_id").collect()
+    assert len(passage) < 400 and [r.text.split() for r in left] == [[str(i), str(i)] for i in range(3)]
+
+
 def test_passage_of_very_many_texts_is_never_gathered(spark, monkeypatch):
     monkeypatch.setattr(repeats, "RunIndex", lambda texts: 1 / 0)
     rng = random.Random(3)
