@@ -42,7 +42,7 @@ class ItemIndex:
         self.items: dict[int, tuple[int, int, set]] = {}
         owners: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for n, (item_id, text) in enumerate(items):
-            width = min(words, len((text or "").split()))
+            width = min(words, len((text or "").encode().split()))
             if not width:
                 continue
             runs = shingles(text, width)

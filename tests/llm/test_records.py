@@ -57,6 +57,12 @@ def test_leaks(spark):
         assert [(r.doc_id, r.item_id, r.n_shingles, r.n_found) for r in found] == [(1, 1, 26, 23), (3, 2, 1, 1)]
 
 
+def test_leaks_of_short_items_with_other_spaces(spark):
+    items = spark.createDataFrame([(1, "Quoi de neuf\u00a0?"), (2, "\u3000東京 駅")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Bon, quoi de neuf\u00a0? Rien"), (2, "a \u3000東京 駅 b"), (3, "quoi de neuf ?")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()) == [(1, 1), (2, 2)]
+
+
 def test_pieces_round_trip():
     model = pieces.read_model()
     plain, library = pieces.PieceCodec(model, 0), SentencePieceProcessor(model_proto=model)
