@@ -14,6 +14,7 @@ from ledgermatch.llm.pieces import encode_texts, read_model
 from ledgermatch.llm.repeats import remove_repeats
 from ledgermatch.llm.simhash import simhash_groups
 from ledgermatch.llm.url_filter import ALLOW, BLOCK, UrlTrie, filter_urls
+from ledgermatch.llm.whitening import whiten
 from ledgermatch.llm.window_dedup import remove_repeated_windows
 from ledgermatch.sources.tables import read_table
 
@@ -74,3 +75,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of nearly parallel embeddings, whatever their labels."""
     return lattice_groups(read_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings on their 32 leading components, decorrelated and of unit variance."""
+    return whiten(read_table(spark, data_dir, "embeddings"), components=32)
