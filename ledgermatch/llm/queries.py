@@ -13,6 +13,7 @@ from ledgermatch.llm.lattice import lattice_groups
 from ledgermatch.llm.pieces import encode_texts, read_model
 from ledgermatch.llm.repeats import remove_repeats
 from ledgermatch.llm.simhash import simhash_groups
+from ledgermatch.llm.toxicity import learn_toxicity, score_toxicity
 from ledgermatch.llm.url_filter import ALLOW, BLOCK, UrlTrie, filter_urls
 from ledgermatch.llm.whitening import whiten
 from ledgermatch.llm.window_dedup import remove_repeated_windows
@@ -80,3 +81,10 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embeddings on their 32 leading components, decorrelated and of unit variance."""
     return whiten(read_table(spark, data_dir, "embeddings"), components=32)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labelled ones."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    scored = score_toxicity(docs, learn_toxicity(docs, labels.where(_fold(5) != 0)))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
