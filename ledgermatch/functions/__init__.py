@@ -4,6 +4,7 @@ so they run inside whole-stage code generation with no Python in the task."""
 from ledgermatch.functions.keys import clean_key, exchange_trade_date, timestamp_literal
 from ledgermatch.functions.money import money_text, plural_issues
 from ledgermatch.functions.parsing import (
+    at_most_four_decimals,
     exact_decimal_comma,
     exact_product,
     fill_ref,

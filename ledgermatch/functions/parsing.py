@@ -51,6 +51,13 @@ def parse_decimal_comma(c: Column | str, precision: int = 15, scale: int = 4) ->
     )
 
 
+def at_most_four_decimals(c: Column | str) -> Column:
+    """True when a decimal-comma number is written with up to 4 decimals, so that
+    :func:`parse_decimal_comma` keeps them all."""
+    comma = F.instr(_col(c), ",")
+    return (comma == 0) | (F.length(_col(c)) - comma <= 4)
+
+
 def exact_decimal_comma(c: Column | str) -> Column:
     """The number as written, kept to 18 decimals, for :func:`exact_product`."""
     return parse_decimal_comma(c, 29, 18)

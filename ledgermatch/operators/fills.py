@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import (
+    at_most_four_decimals,
     exact_decimal_comma,
     exact_product,
     fill_ref,
@@ -22,7 +23,7 @@ from ledgermatch.functions import (
     parse_dmy_date,
     parse_fill_sequence,
 )
-from ledgermatch.schemas import BANK_ZONE, FILL_CSV_FIELDS
+from ledgermatch.schemas import BANK_ZONE, FILL_CSV_FIELDS, MONEY
 
 LINE_ID = ["file_name", "line_no"]
 
@@ -65,11 +66,14 @@ def parse_fill_lines(raw: DataFrame, zone: str = BANK_ZONE) -> DataFrame:
         F.col("t_counterparty").alias("p_counterparty"),
         parse_decimal_comma("t_fee").alias("p_fee"),
         parse_dmy_date("t_trade_date_aest").alias("p_trade_date_aest"),
-        exact_decimal_comma("t_price").alias("_exact_price"),
-        exact_decimal_comma("t_quantity").alias("_exact_quantity"),
     )
     both = F.col("p_price").isNotNull() & F.col("p_quantity").isNotNull()
-    total = F.when(both, exact_product(F.col("_exact_price"), F.col("_exact_quantity")))
+    parsed_whole = at_most_four_decimals("t_price") & at_most_four_decimals("t_quantity")
+    # An SQL function of a lambda stays out of the generated code, which the long way would fill.
+    texts = F.array(F.struct(F.col("t_price").alias("a"), F.col("t_quantity").alias("b")))
+    longer = F.transform(texts, lambda t: exact_product(exact_decimal_comma(t["a"]), exact_decimal_comma(t["b"])))
+    short = F.round(F.col("p_price") * F.col("p_quantity"), 4).try_cast(MONEY)
+    total = F.when(both, F.when(parsed_whole, short).otherwise(F.get(longer, F.lit(0))))
     derived = typed.select(
         "*",
         local_midnight_to_utc("p_trade_date_aest", zone).alias("p_trade_date_utc"),
@@ -99,7 +103,7 @@ def parse_fill_lines(raw: DataFrame, zone: str = BANK_ZONE) -> DataFrame:
             F.lit("invalid total_value: price times quantity does not fit decimal(15,4)"),
         )
     )
-    internal = [f"t_{f}" for f in FILL_CSV_FIELDS] + ["_exact_price", "_exact_quantity"]
+    internal = [f"t_{f}" for f in FILL_CSV_FIELDS]
     return derived.select("*", reason.alias("reject_reason")).drop(*internal)
 
 
