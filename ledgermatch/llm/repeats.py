@@ -240,14 +240,17 @@ def _repeated(own: GroupedData, total: int, width: int, hot: int, in_words: bool
     return repeated.withColumn("in_words", F.lit(in_words))
 
 
-def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, words: int | None = None, hot: int = HOT_SPANS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, *carried: str, width: int = 400, words: int | None = None, hot: int = HOT_SPANS, as_text: bool = False
+) -> DataFrame:
     """Every document without the bytes that lie in a string of ``width`` bytes which
     also starts anywhere else in the corpus, the same document included. With ``words``,
     a run of so many words that occurs twice goes too, whatever its length in bytes and
     the spaces between its words.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept``, the bytes left, which may cut through a character. Texts are UTF-8, a null
+    ``kept``, the bytes left, which may cut through a character; with ``as_text`` they are a
+    string, without characters cut in part. Texts are UTF-8, a null
     one is empty, and strings never cross documents. All copies go, the first one too.
     Repeated rows are separate documents. The columns named in ``carried`` follow; none
     of them may be called ``block``.
@@ -279,10 +282,12 @@ def remove_repeats(docs: DataFrame, *carried: str, width: int = 400, words: int
         sums = [np.concatenate([[0], np.cumsum(x)]) for x in (gone, begins)]
         kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
         columns = [np.diff(at), *(np.diff(x[at]) for x in sums)]
-        columns = [table.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns), pa.array(kept, pa.binary())]
+        kept = pa.array([x.decode("utf-8", "ignore") for x in kept] if as_text else kept, kind)
+        columns = [table.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns), kept]
         return pa.table([*columns, *map(table.column, carried)], schema.names)
 
-    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")]).add("kept", "binary")
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")])
+    schema, kind = schema.add("kept", "string" if as_text else "binary"), pa.string() if as_text else pa.binary()
     schema = T.StructType(schema.fields + [docs.schema[c] for c in carried])
     own = blocks.groupBy("block")
     repeated = _repeated(own, total, width, hot, False)
