@@ -5,10 +5,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ledgermatch.llm.decontamination import leaks_in
 from ledgermatch.llm.language_id import UNDECIDED, language_of, learn_languages
@@ -33,17 +31,12 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
-@F.arrow_udf(StringType())
-def _whole_characters(kept: pa.Array) -> pa.Array:
-    return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
-
-
 def without_long_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 50 words or more, and strings of 400 bytes or more, that occur
     twice, with characters cut in part. Every document stays, if only with an empty text; a null text becomes empty."""
     other = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    left = remove_repeats(docs.select("doc_id", "text", F.struct(*other).alias("rest")), "rest", width=400, words=50)
-    left = left.select("doc_id", _whole_characters("kept").alias("text"), "rest.*")
+    left = remove_repeats(docs.select("doc_id", "text", F.struct(*other).alias("rest")), "rest", width=400, words=50, as_text=True)
+    left = left.select("doc_id", F.col("kept").alias("text"), "rest.*")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
