@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.operators import followup
+from ledgermatch.operators import fees, followup
 from ledgermatch.operators.fills import parse_fill_lines, valid_fills
 from ledgermatch.operators.match import reconcile
 from ledgermatch.operators.statements import add_to_history
@@ -50,3 +50,18 @@ def nightly_break_alerts(
     history = read_table(spark, data_dir, "break_history")
     saved = write_table(add_to_history(history, report, load_date), f"{run}/break_history")
     return write_table(followup.alert_changes(report, saved, load_date, threshold), f"{run}/alerts")
+
+
+def _fee_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return fill_ledger(spark, data_dir), exchange_ledger(spark, data_dir), read_table(spark, data_dir, "exchange_fees")
+
+
+def fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fees that the bank stored and the exchange charged, per group of the break report
+    by Sydney days, with charges that look doubled."""
+    return fees.fee_report(*_fee_tables(spark, data_dir))
+
+
+def exchange_fee_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange's charges shared out over the bank fills that they are for."""
+    return fees.fee_shares(*_fee_tables(spark, data_dir))
