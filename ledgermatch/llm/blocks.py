@@ -8,6 +8,8 @@ through the driver, and a key that most documents hold costs one entry per block
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,15 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 5 << 20
 
 
+def return_memory() -> None:
+    """Give memory that this worker has freed back to the system. Workers are kept from one
+    stage to the next, and what they keep adds up beside the executor's own heap."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def text_blocks(docs: DataFrame, *carried: str, block_bytes: int | None = None) -> tuple[DataFrame, int]:
     """``block``, ``doc_id``, ``text`` and the ``carried`` columns of every row, and the
     bytes of all texts."""

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from ledgermatch.llm.blocks import return_memory
 from ledgermatch.llm.text import groups, mix
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -225,6 +226,7 @@ def encode_texts(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
+        return_memory()
         codec = PieceCodec(shared.value, dropout, seed)
         known = [_Known(codec, v, 120_000 // variants) for v in range(variants)]
         for batch in batches:

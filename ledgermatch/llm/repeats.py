@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgermatch.llm.blocks import bits_for, cuts, from_planes, planes, text_blocks
+from ledgermatch.llm import blocks as block_sizes
+from ledgermatch.llm.blocks import bits_for, cuts, from_planes, planes, return_memory, text_blocks
 from ledgermatch.llm.run_index import END, RunIndex
 from ledgermatch.llm.text import Spans, byte_codes, groups, mix, text_bytes, word_bounds
 
@@ -113,6 +114,7 @@ def _intervals(start: np.ndarray, count: np.ndarray) -> tuple[bytes, bytes]:
 
 
 def _ordered(table: pa.Table) -> pa.Table:
+    return_memory()
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
@@ -144,6 +146,7 @@ def _repeated(own: GroupedData, total: int, width: int, hot: int, in_words: bool
     def merge(table):
         """Grams: 1 if several spans have it, 2 if very many. Spans: 1 if it occurs more
         than once, and 2 for the one block that shows it to the index."""
+        return_memory()
         table = table.sort_by("block")
         keys = [from_planes(x, np.uint64) for x in table.column("keys").to_pylist()]
         number = np.concatenate([from_planes(x, np.uint32) for x in table.column("number").to_pylist()])
@@ -199,6 +202,7 @@ def _repeated(own: GroupedData, total: int, width: int, hot: int, in_words: bool
     def compare(table):
         """Which strings of the spans shown are repeated, as intervals of their block, or
         as hashes if they came so."""
+        return_memory()
         share = table.column("share")[0].as_py()
         if share < 0:
             return table.select(["block", "share", "keys", "start", "count"])
@@ -255,7 +259,8 @@ def remove_repeats(
     Repeated rows are separate documents. The columns named in ``carried`` follow; none
     of them may be called ``block``.
     """
-    blocks, total = text_blocks(docs, *carried)
+    # Spans take more memory a byte than other operators' keys, so blocks are smaller here.
+    blocks, total = text_blocks(docs, *carried, block_bytes=block_sizes.BLOCK_BYTES * 3 // 5)
 
     def clean(_, table, repeated):
         table = _ordered(table)
