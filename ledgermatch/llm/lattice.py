@@ -8,9 +8,11 @@ direct links of a vector lie inside its component and are counted there.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -54,19 +56,18 @@ def cells(unit: np.ndarray, tables: int, seed: int = 0) -> np.ndarray:
     return np.stack(found, 1)
 
 
-def _usable(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers and vectors, by length, of vectors that have a direction."""
-    sizes = column.value_lengths().fill_null(0).to_numpy()
-    start = np.cumsum(sizes) - sizes
-    values = column.flatten().to_numpy(zero_copy_only=False)
-    found = []
-    for size in np.unique(sizes[sizes > 0]):
-        rows = np.flatnonzero(sizes == size)
-        vectors = values[start[rows][:, None] + np.arange(size)]
-        good = np.isfinite(vectors).all(1) & (vectors != 0).any(1)
-        if good.any():
-            found.append((rows[good], vectors[good]))
-    return found
+def _usable(vector: Column) -> Column:
+    """The vector if it has a direction, else null."""
+    known = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(known & F.exists(vector, lambda x: x != 0), vector)
+
+
+def _by_length(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and vectors, by length."""
+    sizes = column.value_lengths().to_numpy()
+    start, values = np.cumsum(sizes) - sizes, column.flatten().to_numpy()
+    rows = [np.flatnonzero(sizes == size) for size in np.unique(sizes)]
+    return [(own, values[start[own][:, None] + np.arange(sizes[own[0]])]) for own in rows]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -75,26 +76,40 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables of one key each, from batches sorted by it; holds a batch and a group."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        if not len(keys):
+            continue
+        at = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+        for start, end in zip(at, at[1:]):
+            if held and held[-1].column(key)[0].as_py() != keys[start]:
+                yield pa.concat_tables(held)
+                held = []
+            held.append(pa.Table.from_batches([batch.slice(start, end - start)]))
+    if held:
+        yield pa.concat_tables(held)
+
+
 def _within(rows: DataFrame, key: str, compare, schema: str, kind: type) -> DataFrame:
-    """Call ``compare(ids, vectors, other ids, other vectors)`` for all pairs of vectors
-    with the same ``key``, in tiles; of a large group every two tiles meet in a task."""
+    """Call ``compare(ids, copies, vectors, other ids, other copies, other vectors)`` for
+    all pairs of vectors with the same ``key``, in tiles. Every two tiles of a large group
+    meet on their own, so a task holds two tiles at a time, however large the group."""
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / TILE).alias("tiles"), F.count("*").alias("size")).where("size > 1")
     own, other = F.pmod(F.xxhash64("vec_id"), F.col("tiles")), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    tiles = rows.join(sizes, key).select(key, "vec_id", "vector", own.alias("own"), other.alias("other"))
-    pair = F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other"))
-    tiles = tiles.select(pair.alias("pair"), "vec_id", "vector", (F.col("own") <= F.col("other")).alias("low"), (F.col("own") >= F.col("other")).alias("high"))
+    tiles = rows.join(sizes, key).select(key, "vec_id", "copies", "vector", own.alias("own"), other.alias("other"))
+    pair = F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")).alias("pair")
+    tiles = tiles.select(pair, "vec_id", "copies", "vector", (F.col("own") <= F.col("other")).alias("low"), (F.col("own") >= F.col("other")).alias("high"))
 
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("pair")
-        pair, ids, low, high = (table.column(c).to_numpy() for c in ("pair", "vec_id", "low", "high"))
-        vectors, out = table.column("vector").to_pylist(), []
-        for own in np.split(np.arange(len(pair)), np.flatnonzero(np.diff(pair)) + 1):
-            unit = _unit(np.stack([np.frombuffer(vectors[i], kind) for i in own]))
-            a, b = low[own], high[own]
-            out.append(compare(ids[own][a], unit[a], ids[own][b], unit[b]))
-        return pa.Table.from_batches(out)
+    def run(batches):
+        for table in _whole_groups(batches, "pair"):
+            ids, copies, a, b = (table.column(c).to_numpy() for c in ("vec_id", "copies", "low", "high"))
+            unit = _unit(np.stack([np.frombuffer(v, kind) for v in table.column("vector").to_pylist()]))
+            yield compare(ids[a], copies[a], unit[a], ids[b], copies[b], unit[b])
 
-    return tiles.withColumn("share", F.pmod("pair", F.lit(1009))).groupBy("share").applyInArrow(run, schema)
+    return tiles.repartition("pair").sortWithinPartitions("pair").mapInArrow(run, schema)
 
 
 def lattice_groups(vectors: DataFrame, cosine: float = 0.95, tables: int = TABLES) -> DataFrame:
@@ -106,39 +121,53 @@ def lattice_groups(vectors: DataFrame, cosine: float = 0.95, tables: int = TABLE
     component link with nothing, nor do vectors of different lengths. Of rows with the
     same vec_id the largest vector counts; a null vec_id links with nothing. A component
     joined only through pairs that share no cell in any table stays in parts.
+
+    Equal vectors are compared once, by the smallest of their vec_ids, and counted as
+    often as they occur.
     """
     kind = np.float64 if isinstance(vectors.schema["embedding"].dataType.elementType, DoubleType) else np.float32
     vectors = vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
+    # Two hashes stand for a vector, so that its copies are joined with their number by small rows.
+    usable = F.when(F.col("vec_id").isNotNull(), _usable(F.col("embedding")))
+    vectors = vectors.select("vec_id", usable.alias("embedding"))
+    same = [F.when(F.col("embedding").isNotNull(), F.xxhash64(*x, "embedding")).alias(n) for n, x in (("h1", ()), ("h2", (F.lit(1),)))]
+    vectors = vectors.select("vec_id", *same, "embedding")
+    first = F.min(F.struct("vec_id", "embedding"))
+    distinct = vectors.where("embedding is not null").groupBy("h1", "h2").agg(first.alias("first"), F.count("*").alias("copies"))
+    distinct = saved(distinct.select("h1", "h2", "first.*", "copies"))
 
     def rows(with_cells: bool):
         def run(batches):
             for batch in batches:
-                for own, found in _usable(batch.column(1)):
-                    keys = cells(_unit(found), tables) if with_cells else np.zeros((len(own), 1), np.int64)
-                    keys = np.where(keys == 0, 0, keys + found.shape[1])
-                    data = [v.astype(kind).tobytes() for v in found]
-                    ids = batch.column(0).take(pa.array(own))
+                for own, found in _by_length(batch.column("embedding")):
+                    keys = cells(_unit(found), tables) + found.shape[1] if with_cells else np.zeros((len(own), 1), np.int64)
+                    data = pa.array([v.astype(kind).tobytes() for v in found], pa.binary())
+                    ids, copies = (batch.column(c).take(pa.array(own)) for c in ("vec_id", "copies"))
                     for k in range(keys.shape[1]):
-                        yield pa.RecordBatch.from_arrays([ids, pa.array(keys[:, k]), pa.array(data, pa.binary())], ["vec_id", "cell", "vector"])
+                        yield pa.RecordBatch.from_arrays([ids, copies, pa.array(keys[:, k]), data], ["vec_id", "copies", "cell", "vector"])
 
-        return vectors.where("vec_id is not null").mapInArrow(run, "vec_id long, cell long, vector binary")
+        return distinct.select("vec_id", "copies", "embedding").mapInArrow(run, "vec_id long, copies long, cell long, vector binary")
 
-    def link(ids, unit, others, their):
+    def link(ids, _, unit, others, __, their):
         a, b = np.nonzero(unit @ their.T >= cosine)
         return link_batch(*stars(ids[a], others[b]))
 
-    def count(ids, unit, others, their):
+    def count(ids, copies, unit, others, their_copies, their):
         near = (unit @ their.T >= cosine) & (ids[:, None] != others)
-        found = [(ids, near.sum(1))]
+        found = [(ids, near @ their_copies)]
         if len(ids) != len(others) or (ids != others).any():
-            found.append((others, near.sum(0)))
+            found.append((others, copies @ near))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*found)], ["vec_id", "n"])
 
     # Equal pairs of a table's cells and of different tables' may meet; that does no harm.
     found = saved(components(_within(rows(True), "cell", link, "a long, b long", kind)).withColumnRenamed("node", "vec_id"))
     members = found.union(found.select("component", "component")).distinct()
     inside = rows(False).drop("cell").join(members, "vec_id")
-    links = _within(inside, "component", count, "vec_id long, n long", kind).groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    all_ = vectors.select("vec_id").join(links, "vec_id", "left").join(found, "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
-    return all_.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
+    links = _within(inside, "component", count, "vec_id long, n long", kind).groupBy("vec_id").agg(F.sum("n").alias("others"))
+    groups = distinct.select("h1", "h2", "vec_id", "copies").join(links, "vec_id", "left").join(found, "vec_id", "left")
+    n_links = F.col("copies") - 1 + F.coalesce("others", F.lit(0))
+    groups = groups.select("h1", "h2", n_links.alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    component = F.coalesce("component_id", "vec_id")
+    return vectors.drop("embedding").join(groups, ["h1", "h2"], "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept")
+    )

@@ -119,6 +119,19 @@ def test_vectors(spark, monkeypatch, tile):
     assert [r.vec_id for r in found if r.kept] == [*range(12), *range(100, 106)]
 
 
+def test_many_equal_vectors(spark):
+    """Copies count as links without being compared, and join groups of near vectors."""
+    one, near, far = [1.0, 0.0, 0.0, 0.0], [1.0, 0.1, 0.0, 0.0], [0.0, 0.0, 1.0, 0.0]
+    kinds = F.when(F.col("id") == 7, F.lit(None)).when(F.col("id") % 1000 == 1, F.array(*map(F.lit, near))).when(F.col("id") == 5, F.array(*map(F.lit, far)))
+    rows = spark.range(100_000).select(F.col("id").alias("vec_id"), kinds.otherwise(F.array(*map(F.lit, one))).cast("array<float>").alias("embedding"), F.lit(1).alias("copies"))
+    found = lattice_groups(rows.union(rows.where("vec_id < 10"))).groupBy("n_links", "component_id").count().collect()
+    assert sorted(map(tuple, found)) == [(0, 5, 1), (0, 7, 1), (99_997, 0, 99_998)]
+
+
+def test_no_vectors(spark):
+    assert lattice_groups(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
+
+
 def test_tool_calls(spark):
     call = lambda i, after=(), **arguments: {"id": i, "name": "add", "arguments": arguments, "after": list(after)}
     said = lambda *calls: json.dumps({"tool_calls": calls})
