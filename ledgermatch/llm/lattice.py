@@ -77,20 +77,21 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables of one key each, from batches sorted by it; holds a batch and a group."""
-    held: list[pa.Table] = []
+    """Tables of whole groups, from batches sorted by ``key``; holds a batch and a group."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
         keys = batch.column(key).to_numpy()
         if not len(keys):
             continue
-        at = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
-        for start, end in zip(at, at[1:]):
-            if held and held[-1].column(key)[0].as_py() != keys[start]:
-                yield pa.concat_tables(held)
-                held = []
-            held.append(pa.Table.from_batches([batch.slice(start, end - start)]))
+        last = int(np.searchsorted(keys, keys[-1]))
+        if held and (last or held[-1].column(key)[0].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        held.append(batch.slice(last))
     if held:
-        yield pa.concat_tables(held)
+        yield pa.Table.from_batches(held)
 
 
 def _within(rows: DataFrame, key: str, compare, schema: str, kind: type) -> DataFrame:
@@ -105,9 +106,13 @@ def _within(rows: DataFrame, key: str, compare, schema: str, kind: type) -> Data
 
     def run(batches):
         for table in _whole_groups(batches, "pair"):
-            ids, copies, a, b = (table.column(c).to_numpy() for c in ("vec_id", "copies", "low", "high"))
-            unit = _unit(np.stack([np.frombuffer(v, kind) for v in table.column("vector").to_pylist()]))
-            yield compare(ids[a], copies[a], unit[a], ids[b], copies[b], unit[b])
+            pair, ids, copies, low, high = (table.column(c).to_numpy() for c in ("pair", "vec_id", "copies", "low", "high"))
+            vectors, out = table.column("vector").to_pylist(), []
+            for own in np.split(np.arange(len(pair)), np.flatnonzero(np.diff(pair)) + 1):
+                unit = _unit(np.stack([np.frombuffer(vectors[i], kind) for i in own]))
+                a, b = low[own], high[own]
+                out.append(compare(ids[own][a], copies[own][a], unit[a], ids[own][b], copies[own][b], unit[b]))
+            yield from pa.Table.from_batches(out).combine_chunks().to_batches()
 
     return tiles.repartition("pair").sortWithinPartitions("pair").mapInArrow(run, schema)
 
