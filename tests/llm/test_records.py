@@ -52,9 +52,34 @@ def test_leaks(spark):
     items = [(1, say(0, 30)), (2, "Short item"), (3, None), (4, " "), (5, say(500, 530)), (1, say(0, 30))]
     docs = [(1, say(900, 2900) + " " + say(0, 27).lower() + " end"), (2, say(0, 20)), (3, "a SHORT\titem here"), (4, None), (5, "")]
     args = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
-    for size in (1 << 20, 10):
-        found = find_leaks(*args, block_bytes=size).orderBy("doc_id").collect()
-        assert [(r.doc_id, r.item_id, r.n_shingles, r.n_found) for r in found] == [(1, 1, 26, 23), (3, 2, 1, 1)]
+    found = find_leaks(*args).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.item_id, r.n_shingles, r.n_found) for r in found] == [(1, 1, 26, 23), (3, 2, 1, 1)]
+
+
+def test_leaks_equal_a_comparison_of_all_pairs(spark):
+    """Also with repeated rows, null ids and columns of the same names on both sides."""
+    rng = np.random.default_rng(4)
+    source = [f"Word{k}" for k in rng.integers(0, 60, 400)]
+    cut = lambda longest: (lambda a: " ".join(source[a : a + int(rng.integers(0, longest))]))(int(rng.integers(0, 390)))
+    items = [(k % 50, cut(40), "item") for k in range(60)] + [(None, source[5], "x"), (7, None, "x")]
+    docs = [(k, " ".join(cut(60) for _ in range(3)), "doc") for k in range(40)]
+    docs += [docs[0], (None, " ".join(source), "doc"), (3, "another text", "doc"), (99, None, "doc")]
+
+    def runs(text, width):
+        parts = text.lower().split()
+        return {tuple(parts[k : k + width]) for k in range(len(parts) - width + 1)}
+
+    want = []
+    for doc_id, text, _ in docs:
+        for item_id, item in {i[:2] for i in items if i[1]}:
+            width = min(5, len(item.split()))
+            both, own = runs(text or "", width) & runs(item, width), runs(item, width)
+            if len(both) >= 0.8 * len(own):
+                want.append((doc_id, item_id, len(own), len(both)))
+    args = spark.createDataFrame(docs, "doc_id long, text string, item string"), spark.createDataFrame(items, "item_id long, text string, item string")
+    assert len(want) > 40
+    assert sorted(map(str, want)) == sorted(str(tuple(r)[:4]) for r in find_leaks(*args).collect())
+    assert find_leaks(args[0].limit(0), args[1]).count() == find_leaks(args[0], args[1].limit(0)).count() == 0
 
 
 def test_leaks_of_short_items_with_other_spaces(spark):
