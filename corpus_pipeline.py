@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.decontamination import leaks_in
+from ledgermatch.llm.decontamination import find_leaks
 from ledgermatch.llm.language_id import UNDECIDED, language_of, learn_languages
 from ledgermatch.llm.pieces import encode_texts, read_model
 from ledgermatch.llm.repeats import remove_repeats
@@ -41,8 +41,9 @@ def without_long_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return docs.where(F.size(leaks_in(read_table(spark, sf_dir, "benchmark"), F.col("text"))) == 0)
+    """Drop documents that hold a benchmark item, by their doc_id."""
+    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak")), "left_anti")
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
