@@ -43,8 +43,8 @@ OVERDUE_COLUMNS = ["unique_id", "product", "counterparty", "trade_date", "direct
 
 def _stores(spark: SparkSession, state_dir: str) -> tuple[SlicedTable, SlicedTable, SlicedTable]:
     month = F.trunc("trade_date", "month")
-    kinds = (("trades", TRADES, ["unique_id"]), ("arrivals", ARRIVALS, GROUP), ("watched", TRADES, ["unique_id"]))
-    return tuple(SlicedTable(spark, f"{state_dir}/{name}", schema, month, spread) for name, schema, spread in kinds)
+    kinds = (("trades", TRADES), ("arrivals", ARRIVALS), ("watched", TRADES))
+    return tuple(SlicedTable(spark, f"{state_dir}/{name}", schema, month) for name, schema in kinds)
 
 
 def _first_fills(fills: DataFrame, received_at: Column) -> DataFrame:

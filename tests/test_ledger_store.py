@@ -133,3 +133,17 @@ def test_one_shot_csv_load_to_a_table(spark, tmp_path):
     load = ingest_fill_files_to_table(spark, str(tmp_path / "in"), ledger, str(tmp_path / "out"), AS_OF)
     assert sorted(r["trade_number"] for r in load.ledger.collect()) == ["T1", "T2", "T3"]
     assert [r["trade_number"] for r in load.rejected.collect()] == ["T2"]
+
+
+def test_slices_compute_their_rows_once(spark, scratch):
+    stored = _stored(spark)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for row in rows:
+            seen.add(1)
+            yield row
+
+    create_fill_store(spark.createDataFrame(stored.rdd.mapPartitions(count), stored.schema), f"{scratch}/store")
+    assert seen.value == 3
+    assert sorted(r.trade_number for r in read_fill_store(spark, f"{scratch}/store").collect()) == ["T1", "T2", "T3"]
