@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermatch.functions import exchange_trade_date, timestamp_literal
 from ledgermatch.operators.exchange import first_messages, valid_messages
-from ledgermatch.operators.fills import valid_fills
 from ledgermatch.plans.loads import parse_lines
 from ledgermatch.schemas import BANK_ZONE, EXCHANGE_TRADES, VALUE_SUM
 from ledgermatch.sources.ledger_store import SlicedTable, batch_is_new, require_own_store
@@ -53,6 +52,15 @@ def _first_fills(fills: DataFrame, received_at: Column) -> DataFrame:
     return fills.where("counterparty is not null").groupBy("product", "counterparty", "direction", day).agg(F.min(received_at).alias("first_fill"))
 
 
+def _arrivals(parsed: DataFrame) -> DataFrame:
+    """The first and latest arrival per group of parsed lines. Lines that can't match a trade,
+    invalid ones included, form one group of NULLs."""
+    matches = F.col("reject_reason").isNull() & F.col("p_counterparty").isNotNull()
+    keys = {c: f"p_{c}" for c in GROUP[:3]} | {"trade_date": "p_trade_date_aest"}
+    groups = parsed.groupBy(*[F.when(matches, F.col(source)).alias(c) for c, source in keys.items()])
+    return groups.agg(F.min("received_at").alias("first_fill"), F.max("received_at").alias("latest"))
+
+
 def _watched(trades: DataFrame, arrivals: DataFrame) -> DataFrame:
     """``trades`` with a first fill from ``arrivals``, without those filled in time."""
     first = F.least("cleared_at", "first_fill").alias("cleared_at")
@@ -98,10 +106,11 @@ def apply_watch_batch(state_dir: str, batch: DataFrame, batch_id: int, max_wait:
         return
     known, this = watch_t.notes(), {"batch": batch_id}
     batch = batch.persist()
+    # The lines are parsed once, for the first fills of their groups and for the clock.
+    arrivals = _arrivals(parse_lines(lines_of_batch(batch.where(F.col("_kind") == BANK)), zone)).persist()
     try:
-        valid = valid_fills(parse_lines(lines_of_batch(batch.where(F.col("_kind") == BANK)), zone))
         messages = batch.where(F.col("_kind") == EXCHANGE).select(*EXCHANGE_TRADES.fieldNames())
-        arrived = _first_fills(valid, F.col("received_at"))
+        arrived = arrivals.where("counterparty is not null").drop("latest")
         # A store that has this batch got it from an earlier attempt.
         if batch_is_new(trade_t, batch_id):
             new = _new_trades(messages, trade_t.read(), max_wait, zone)
@@ -117,14 +126,14 @@ def apply_watch_batch(state_dir: str, batch: DataFrame, batch_id: int, max_wait:
         if added:
             new = spark.read.schema(TRADES).parquet(*[p for ps in added.values() for p in ps])
             watched = watched.unionByName(_watched(new, arrival_t.read(sorted(added))))
-        lines = lines_of_batch(batch.where(F.col("_kind") == BANK))
-        arrivals = lines.select("received_at").union(messages.select("received_at"))
-        clock = arrivals.agg(F.max(F.timestamp_diff("MICROSECOND", timestamp_literal(EPOCH), F.col("received_at")))).first()[0]
+        latest = arrivals.select("latest").union(messages.select("received_at"))
+        clock = latest.agg(F.max(F.timestamp_diff("MICROSECOND", timestamp_literal(EPOCH), F.col("latest")))).first()[0]
         clock = max(x for x in (clock, known.get("clock"), 0) if x is not None)
         slices = {m: [] for m in watch_t.manifest()} | watch_t.write_slices(watched)
         notes = this | {"trades": trade_t.version(), "clock": clock}
         watch_t.commit(slices, True, watch_t.version(), notes=notes)
     finally:
+        arrivals.unpersist()
         batch.unpersist()
 
 

@@ -51,3 +51,13 @@ def test_reported_then_cleared(spark, tmp_path, monkeypatch):
         with pytest.raises(Exception, match="division by zero"):
             run(spark, folder)
     assert run(spark, folder) == open_ | {"late": (D("6"), due, arrives)}
+
+
+def test_lines_are_bound_once_a_batch(spark, tmp_path, monkeypatch):
+    folder, calls, bind = str(tmp_path), [], overdue.lines_of_batch
+    (tmp_path / "messages").mkdir()
+    write_csv(f"{folder}/fills", "a.csv", [_row("T1", 1, "2", "3", day="1/1/2025"), "no fill"], DAY + dt.timedelta(days=9))
+    _message_files(spark, f"{folder}/messages", [[at(0, ("open", "ACME"))]])
+    monkeypatch.setattr(overdue, "lines_of_batch", lambda batch: calls.append(1) or bind(batch))
+    assert list(run(spark, folder)) == ["open"]
+    assert len(calls) == 1
