@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators.exchange import insert_if_absent
 from ledgermatch.operators.match import reconcile
-from ledgermatch.plans.loads import ingest_fill_files, load_fill_lines
+from ledgermatch.plans.loads import ingest_fill_files, load_fill_lines, parse_lines
 from ledgermatch.schemas import EXCHANGE_TRADES, FILL_CSV_FIELDS, REPORT_COLUMNS
 from ledgermatch.sources.fill_csv import read_fill_csv
 from ledgermatch.streaming.exchange import apply_message_batch, run_exchange_stream
@@ -40,6 +40,16 @@ def _files(n=4):
     return files
 
 
+@pytest.mark.parametrize("extra", [[], ["desk", "note"]])
+def test_binding_and_parsing_stay_apart(spark, tmp_path, extra):
+    """Merged into one step they make a method too large for the JVM to compile."""
+    texts = [_row("T1", 1, "5", "1,76") + ";x" * len(extra)]
+    write_csv(str(tmp_path), "x.csv", texts, DAY, header=";".join([*FILL_CSV_FIELDS, *extra]))
+    parsed = parse_lines(read_fill_csv(spark, str(tmp_path)))
+    assert [(r.p_trade_number, str(r.p_price), r.reject_reason) for r in parsed.collect()] == [("T1", "1.7600", None)]
+    assert "Generate inline" in parsed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_reordered_columns_read_the_same(spark, tmp_path):
     lines = [_row("T1", 1, "5", "1,76"), _row("T2", 2, "3", "")]
     write_csv(str(tmp_path / "a"), "x.csv", lines, DAY)
