@@ -61,9 +61,10 @@ def new_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without strings of 400 bytes that occur twice."""
-    left = remove_repeats(read_table(spark, data_dir, "documents"), width=400)
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """What is left of each document without strings of 400 bytes that occur twice, and how
+    many of its words lie in passages of 50 words that do, which stay if they are shorter."""
+    left = remove_repeats(read_table(spark, data_dir, "documents"), width=400, words=50, cut_words=False)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "n_repeated_words")
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:

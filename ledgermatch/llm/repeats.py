@@ -245,19 +245,19 @@ def _repeated(own: GroupedData, total: int, width: int, hot: int, in_words: bool
 
 
 def remove_repeats(
-    docs: DataFrame, *carried: str, width: int = 400, words: int | None = None, hot: int = HOT_SPANS, as_text: bool = False
+    docs: DataFrame, *carried: str, width: int = 400, words: int | None = None, cut_words: bool = True, hot: int = HOT_SPANS, as_text: bool = False
 ) -> DataFrame:
     """Every document without the bytes that lie in a string of ``width`` bytes which
     also starts anywhere else in the corpus, the same document included. With ``words``,
     a run of so many words that occurs twice goes too, whatever its length in bytes and
-    the spaces between its words.
+    the spaces between its words; without ``cut_words`` such runs are only counted.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``kept``, the bytes left, which may cut through a character; with ``as_text`` they are a
-    string, without characters cut in part. Texts are UTF-8, a null
-    one is empty, and strings never cross documents. All copies go, the first one too.
-    Repeated rows are separate documents. The columns named in ``carried`` follow; none
-    of them may be called ``block``.
+    string, without characters cut in part. With ``words``, ``n_repeated_words`` comes
+    next: how many words lie in such runs. Texts are UTF-8, a null one is empty, and strings
+    never cross documents. All copies go, the first one too. Repeated rows are separate
+    documents. The columns named in ``carried`` follow; none of them may be called ``block``.
     """
     # Spans take more memory a byte than other operators' keys, so blocks are smaller here.
     blocks, total = text_blocks(docs, *carried, block_bytes=block_sizes.BLOCK_BYTES * 3 // 5)
@@ -266,19 +266,27 @@ def remove_repeats(
         table = _ordered(table)
         data, at = text_bytes(table.column("text"))
         change = np.zeros(len(data) + 1, np.int32)
+        n_words = np.zeros(len(at) - 1, np.int64)
         for in_words, size in ((False, width), (True, words)):
             found = repeated.filter(pc.equal(repeated.column("in_words"), in_words))
             if not len(found):
                 continue
             if in_words:
-                starts, ends, _ = word_bounds(data, at)
+                starts, ends, word_at = word_bounds(data, at)
+                change_words = np.zeros(len(starts) + 1, np.int32)
             keys = [from_planes(x, np.uint64) for x in found.column("keys").to_pylist()]
             single = _places(table, size, in_words, np.concatenate([np.empty(0, np.uint64), *keys]))
             intervals = [(from_planes(a, np.int64), from_planes(b, np.int32)) for a, b in zip(found.column("start").to_pylist(), found.column("count").to_pylist())]
             for first, n in [*intervals, (single, 1)]:
                 last = first + n + size - 2
-                np.add.at(change, starts[first] if in_words else first, 1)
-                np.add.at(change, ends[last] if in_words else last + 1, -1)
+                if in_words:
+                    np.add.at(change_words, first, 1)
+                    np.add.at(change_words, last + 1, -1)
+                if cut_words or not in_words:
+                    np.add.at(change, starts[first] if in_words else first, 1)
+                    np.add.at(change, ends[last] if in_words else last + 1, -1)
+            if in_words:
+                n_words = np.diff(np.concatenate([[0], np.cumsum(np.cumsum(change_words[:-1]) > 0)])[word_at])
         gone = np.cumsum(change[:-1]) > 0
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -289,10 +297,14 @@ def remove_repeats(
         columns = [np.diff(at), *(np.diff(x[at]) for x in sums)]
         kept = pa.array([x.decode("utf-8", "ignore") for x in kept] if as_text else kept, kind)
         columns = [table.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns), kept]
+        if words:
+            columns.append(pa.array(n_words, pa.int64()))
         return pa.table([*columns, *map(table.column, carried)], schema.names)
 
     schema = T.StructType([T.StructField(c, T.LongType()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")])
     schema, kind = schema.add("kept", "string" if as_text else "binary"), pa.string() if as_text else pa.binary()
+    if words:
+        schema = schema.add("n_repeated_words", T.LongType())
     schema = T.StructType(schema.fields + [docs.schema[c] for c in carried])
     own = blocks.groupBy("block")
     repeated = _repeated(own, total, width, hot, False)

@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 import xxhash
@@ -12,6 +13,7 @@ import xxhash
 from corpus_pipeline import without_long_repeats
 from ledgermatch.llm import blocks, repeats
 from ledgermatch.llm.language_model import score_texts
+from ledgermatch.llm.queries import unrepeated_bytes
 from ledgermatch.llm.repeats import remove_repeats
 from ledgermatch.llm.simhash import simhash_groups
 from ledgermatch.llm.window_dedup import remove_repeated_windows
@@ -85,6 +87,26 @@ def test_repeated_passages_of_short_words(docs, words):
     assert got == {i: bytes(x for x, g in zip(t, gone[i]) if not g) for i, t in texts}
 
 
+@pytest.mark.parametrize("words", [4, 9])
+def test_repeated_passages_are_counted_and_stay(docs, words):
+    texts, seen = [(i, words_of(t)) for i, t in made_up_texts()], Counter()
+    seen.update(tuple(t[k : k + words]) for _, t in texts for k in range(len(t) - words + 1))
+    want = {i: len({k + j for k in range(len(t) - words + 1) if seen[tuple(t[k : k + words])] > 1 for j in range(words)}) for i, t in texts}
+    left = {r.doc_id: (r.n_removed, r.n_spans, r.kept) for r in remove_repeats(docs, width=100).collect()}
+    got = remove_repeats(docs, "fingerprint", width=100, words=words, cut_words=False).collect()
+    assert {r.doc_id: r.n_repeated_words for r in got} == want
+    assert {r.doc_id: (r.n_removed, r.n_spans, r.kept) for r in got} == left and {r.fingerprint for r in got} == {"z"}
+
+
+def test_query_reports_passages_under_400_bytes(spark, scratch):
+    passage = " ".join(f"w{k}" for k in range(52))
+    texts = [f"a {passage} b", f"c {passage} d", "e " + passage.replace("w30 ", "")]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = unrepeated_bytes(spark, scratch).orderBy("doc_id").collect()
+    assert [(r.n_removed, r.kept_sha256) for r in found] == [(0, sha256(t.encode()).hexdigest()) for t in texts]
+    assert [r.n_repeated_words for r in found] == [52, 52, 0]
+
+
 def test_pipeline_cuts_passages_under_400_bytes(spark):
     passage = " ".join(f"w{k}" for k in range(52))
     docs = spark.createDataFrame([(i, f"{i} a {passage} b {i}", 0) for i in range(3)], "doc_id long, text string, n_chars long")
